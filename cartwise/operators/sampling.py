@@ -50,8 +50,8 @@ def hash_rank(df: DataFrame, keys, seed=DEFAULT_SEED, strata=(), rank_col="_rank
     inner = Window.partitionBy(*strata, "_b").orderBy("_h", *keys)
     numbered = keyed.withColumn("_r", F.row_number().over(inner))
     joined = numbered.join(checked_broadcast(offsets, persist=True), [*strata, "_b"])
-    return (joined.withColumn(rank_col, (F.col("_off") + F.col("_r")).cast("long"))
-            .drop("_h", "_b", "_r", "_off"))
+    return joined.select(*df.columns, (F.col("_off") + F.col("_r")).cast("long").alias(rank_col),
+                         size_col)
 
 
 def exact_sample(df: DataFrame, fraction: float, keys, seed=DEFAULT_SEED) -> DataFrame:
