@@ -36,17 +36,21 @@ def build_session(master: str | None = None, app_name: str = "cartwise",
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``, if any.
+    """The shared checkpoint folder of the session, if one is configured.
 
-    The folder is also registered with the SparkContext so that
-    ``DataFrame.checkpoint()`` and MLlib's ``checkpointInterval`` write there.
+    It comes from ``spark.checkpoint.dir`` (or an earlier
+    ``SparkContext.setCheckpointDir``); ``DataFrame.checkpoint()`` and MLlib's
+    ``checkpointInterval`` write there.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if path:
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(path)
-    return path
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    return None
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
@@ -54,9 +58,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     path = checkpoint_dir(spark)
     if path:
         return path
-    spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    return spark.sparkContext.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's state inside the shared checkpoint folder."""
+    import uuid
+    base = checkpoint_dir(spark)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return f"{base.rstrip('/')}/cartwise-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df):
