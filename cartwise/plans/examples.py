@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartwise.operators.ranking import top_n_with_ties
 from cartwise.operators.sampling import DEFAULT_SEED, exact_sample, numbered, stratified_split
 from cartwise.operators.sizing import checked_broadcast
+from cartwise.plans.features import CANDIDATES_SQL
 from cartwise.plans.sequences import LINE_KEYS, seeded_order_sql, sample_sql
 from cartwise.sources.tables import ShopData, open_shop, with_clean_tables
 
@@ -158,4 +159,9 @@ numbered AS (
 SELECT part, example_id, label_code, product_id, user_id,
        CAST(label_code AS VARCHAR) || ' ' || CAST(example_id AS VARCHAR) || '| ' || bag AS line
 FROM numbered""")
-SELECT_FROM_PROBABILITIES_SQL = None
+SELECT_FROM_PROBABILITIES_SQL = with_clean_tables(CANDIDATES_SQL + """
+SELECT example_id, rank, product_id, probability FROM (
+  SELECT order_id AS example_id, product_id, up_order_rate AS probability,
+         CAST(row_number() OVER (PARTITION BY order_id ORDER BY up_order_rate DESC, product_id)
+              AS INTEGER) AS rank
+  FROM candidates WHERE eval_set = 'train' AND up_order_rate > 0.21) WHERE rank <= 10""")

@@ -201,20 +201,31 @@ def write_candidate_feature_table(spark: SparkSession, input_dir: str, output_di
     return spark.read.parquet(f"{output_dir.rstrip('/')}/candidate_features").select(*CANDIDATE_COLUMNS)
 
 
+def _feature_group(name: str) -> str:
+    if name in ("order_id", "user_id", "product_id", "eval_set"):
+        return "id"
+    if name == "reordered":
+        return "label"
+    if name.startswith("prod_"):
+        return "product"
+    if name.startswith("user_") or name == "time_since_last_order":
+        return "user"
+    if name.startswith("up_"):
+        return "pair"
+    return "embedding"
+
+
+# Spark type names of the candidate columns that are not double.
+_CANDIDATE_TYPES = {"order_id": "bigint", "user_id": "bigint", "product_id": "bigint",
+                    "eval_set": "string", "up_orders": "bigint", "up_first_order": "int",
+                    "up_last_order": "int", "prod_orders": "bigint", "user_orders": "int",
+                    "user_total_products": "bigint", "user_distinct_products": "bigint",
+                    "up_orders_since_last_order": "int", "reordered": "int"}
+
+
 def feature_column_profile(candidates: DataFrame) -> DataFrame:
     """Type, feature group and fill rate of each candidate column, in one pass."""
-    def group(name: str) -> str:
-        if name in ("order_id", "user_id", "product_id", "eval_set"):
-            return "id"
-        if name == "reordered":
-            return "label"
-        if name.startswith("prod_"):
-            return "product"
-        if name.startswith("user_") or name == "time_since_last_order":
-            return "user"
-        if name.startswith("up_"):
-            return "pair"
-        return "embedding"
+    group = _feature_group
 
     types = {f.name: f.dataType.simpleString() for f in candidates.schema.fields}
     counts = candidates.agg(F.count(F.lit(1)).alias("_n"),
@@ -371,3 +382,9 @@ candidates AS (
   LEFT JOIN clean_vectors v ON v.token = CAST(p.product_id AS VARCHAR))"""
 
 CANDIDATE_FEATURE_TABLE_SQL = with_clean_tables(CANDIDATES_SQL + "\nSELECT * FROM candidates")
+
+FEATURE_COLUMN_PROFILE_SQL = with_clean_tables(CANDIDATES_SQL + "\nSELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, '{t}' AS data_type, "
+    f"'{g}' AS feature_group, count(*) AS n_rows, count({c}) AS n_non_null FROM candidates"
+    for i, (c, t, g) in enumerate(
+        (c, _CANDIDATE_TYPES.get(c, "double"), _feature_group(c)) for c in CANDIDATE_COLUMNS)) + ")")

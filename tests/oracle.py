@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -40,8 +41,10 @@ def _norm_value(v):
         return v
     if hasattr(v, "item"):
         return _norm_value(v.item())
-    if isinstance(v, pd.Timestamp):
-        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     return v
 
 
