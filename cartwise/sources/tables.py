@@ -32,6 +32,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -152,17 +153,29 @@ def flag_vectors(raw: DataFrame) -> DataFrame:
 
 @dataclass
 class ShopData:
-    """Cleaned tables of one folder; every attribute is a lazy DataFrame plan."""
+    """Cleaned tables of one folder; every attribute is a lazy DataFrame plan.
+
+    Cleaned orders and the two line tables joined to their orders feed almost
+    every job, and several times within one job (features, targets, labels).
+    With ``reuse`` set they are persisted (memory, spilling to disk) the first
+    time a job runs, so the cleaning shuffle happens once per session; a lost
+    block is recomputed from its lineage.  The hash partitioning on order_id
+    is kept by the cached data.
+    """
 
     spark: SparkSession
     raw: dict
+    reuse: bool = True
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.reuse else df
 
     @cached_property
     def orders(self) -> DataFrame:
         """Kept orders of every eval_set, hash-partitioned on order_id."""
-        return (flag_orders(self.raw["shop_orders"])
-                .where(F.col("_rule").isNull())
-                .select(*S.ORDER_COLUMNS))
+        return self._keep(flag_orders(self.raw["shop_orders"])
+                          .where(F.col("_rule").isNull())
+                          .select(*S.ORDER_COLUMNS))
 
     def orders_of(self, eval_set: str) -> DataFrame:
         return self.orders.where(F.col("eval_set") == eval_set)
@@ -171,13 +184,13 @@ class ShopData:
     def history(self) -> DataFrame:
         """Kept prior lines with their order's columns (the feature input)."""
         orders = self.orders_of("prior").drop("placed_at")
-        return kept_lines_with_orders(self.raw["prior_lines"], orders)
+        return self._keep(kept_lines_with_orders(self.raw["prior_lines"], orders))
 
     @cached_property
     def train_history(self) -> DataFrame:
         """Kept train lines with their order's columns."""
         orders = self.orders_of("train").drop("placed_at")
-        return kept_lines_with_orders(self.raw["train_lines"], orders)
+        return self._keep(kept_lines_with_orders(self.raw["train_lines"], orders))
 
     @property
     def prior_lines(self) -> DataFrame:
@@ -218,6 +231,56 @@ class ShopData:
         }
 
 
+class CleanShopData(ShopData):
+    """Tables already cleaned and written by ``load_validated_dataset``."""
+
+    def __init__(self, spark: SparkSession, clean_dir: str):
+        base = clean_dir.rstrip("/")
+        raw = {name: spark.read.parquet(f"{base}/{name}.parquet") for name in S.TABLES}
+        super().__init__(spark, raw, reuse=False)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self.raw["shop_orders"].select(*S.ORDER_COLUMNS)
+
+    def _lines(self, name: str, eval_set: str) -> DataFrame:
+        orders = self.orders_of(eval_set).drop("placed_at")
+        return self.raw[name].select(*S.LINE_COLUMNS).join(orders, "order_id")
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return self._lines("prior_lines", "prior")
+
+    @cached_property
+    def train_history(self) -> DataFrame:
+        return self._lines("train_lines", "train")
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self.raw["products"]
+
+    @cached_property
+    def aisles(self) -> DataFrame:
+        return self.raw["aisles"]
+
+    @cached_property
+    def departments(self) -> DataFrame:
+        return self.raw["departments"]
+
+    @cached_property
+    def product_vectors(self) -> DataFrame:
+        return self.raw["product_vectors"]
+
+
+def open_clean(spark: SparkSession, clean_dir: str) -> ShopData:
+    """The cleaned tables written by ``load_validated_dataset`` (``<out>/clean``).
+
+    Production pipelines validate once and run every later job from this
+    output, which is partitioned by eval_set for order pruning.
+    """
+    return CleanShopData(spark, clean_dir)
+
+
 _OPEN: dict = {}
 
 
