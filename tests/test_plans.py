@@ -32,6 +32,7 @@ def test_scan_prunes_columns(spark):
 
 def test_neighbour_round_has_no_cartesian(spark):
     pairs = Rc.interactions(open_shop(spark, data_dir("sf0.001")).history)
-    sets = Rc._user_sets(pairs)
-    text = plan(Rc._round(sets, sets.select("user_id"), 0.5))
+    ranks = Rc._token_ranks(pairs)
+    sets = Rc._user_sets(pairs, ranks)
+    text = plan(Rc._round(sets, sets.select("user_id"), 0.5, Rc._hot_tokens(ranks, 10)))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
