@@ -34,5 +34,5 @@ def test_neighbour_round_has_no_cartesian(spark):
     pairs = Rc.interactions(open_shop(spark, data_dir("sf0.001")).history)
     ranks = Rc._token_ranks(pairs)
     sets = Rc._user_sets(pairs, ranks)
-    text = plan(Rc._round(sets, sets.select("user_id"), 0.5, Rc._hot_tokens(ranks, 10)))
+    text = plan(Rc._round(sets, sets.select("user_id"), 0.5, Rc._hot_tokens(ranks, 100)))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
