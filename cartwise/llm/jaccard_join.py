@@ -10,8 +10,11 @@ any two that link meet in at least one region.
 
 Regions that share their smallest member are joined together.  One that is too
 large for a task is split into blocks, and every pair of blocks is joined on
-its own.  A joined region returns a spanning tree of its links instead of all
-pairs, and connected components put the regions together.
+its own.  Before texts move, each member is compared with the others by its
+distances to a few fixed pivots, the classes of shingles by hash: the triangle
+inequality drops members that can link with nobody in the region.  The rest
+are compared exactly.  A joined region returns a spanning tree of its links
+instead of all pairs, and connected components put the regions together.
 
 Documents with equal sets are one node of the graph.  The order of shingles by
 rarity only decides how large regions are, never which documents link.
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwise.llm.columns import table
@@ -34,7 +37,9 @@ from cartwise.llm.text_blocks import FOLDED, blocks, mixed, runs_of
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-REGION_DOCUMENTS = 2048  # that one task joins at once
+REGION_DOCUMENTS = 2048  # that are joined at once
+BIN_DOCUMENTS = 4096  # of small regions that share a task
+CLASSES = 64
 COMMON_SHINGLES = 1 << 20  # that are put last in the order of rarity, 8 bytes each
 
 
@@ -60,12 +65,18 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(shingles * np.uint64(3) + np.uint64(len(shingles))).sum().astype(np.int64))
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """How many shingles are in each class; two sets differ by at least as much as their counts."""
+    counts = np.bincount((shingles >> np.uint64(7)) % np.uint64(CLASSES), minlength=CLASSES)
+    return np.minimum(counts, 65535).astype(np.uint16).tobytes()
+
+
 def window_size(n: int, percent: int) -> int:
     return n - (percent * n + 99) // 100 + 1
 
 
 def _describe(words: int):
-    """Rows for documents (row id, key, n), then for shingles repeated in the batch (shingle, times)."""
+    """Rows for documents (id, key, n_shingles, sketch), then for shingles repeated in the batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column("text"), words))
@@ -80,10 +91,11 @@ def _describe(words: int):
                 pa.concat_arrays([batch.column("id"), pa.nulls(none, batch.column("id").type)]),
                 pa.array(keys + [None] * none, pa.int64()),
                 pa.array([len(s) for s in sets] + [None] * none, pa.int64()),
+                pa.array([sketch(s) for s in sets] + [None] * none, pa.binary()),
                 pa.array(np.concatenate([np.zeros(some, np.int64), found]),
                          mask=np.arange(some + none) < some),
                 pa.array(np.concatenate([np.zeros(some, np.int64), times]))],
-                ["id", "key", "n_shingles", "shingle", "times"])
+                ["id", "key", "n_shingles", "sketch", "shingle", "times"])
     return run
 
 
@@ -140,14 +152,48 @@ def similar_in_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def _join_region(words: int, percent: int):
+def _regions(rows: pd.DataFrame) -> Iterator[np.ndarray]:
+    """The row numbers of each region, or pair of its blocks, that has two members."""
+    order = np.lexsort([rows[c] for c in ("high", "low", "region")])
+    place = rows[["region", "low", "high"]].to_numpy()[order]
+    cuts = np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1
+    return (part for part in np.split(order, cuts) if len(part) > 1)
+
+
+def _near(percent: int):
+    """Keep the members of a region whose counts allow a link with another member."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        size = rows["n_shingles"].to_numpy()
+        counts = np.frombuffer(b"".join(rows["sketch"]), np.uint16).reshape(-1, CLASSES).astype(np.int32)
+        kept = np.zeros(len(rows), bool)
+        for part in _regions(rows):
+            for k, i in enumerate(part[:-1]):
+                rest = part[k + 1:]
+                # At similarity s, two sets differ in at most (1 - s) / (1 + s) of their summed sizes.
+                near = rest[(100 + percent) * np.abs(counts[rest] - counts[i]).sum(axis=1)
+                            <= (100 - percent) * (size[rest] + size[i])]
+                kept[near] = True
+                kept[i] |= len(near) > 0
+        return rows.loc[kept, ["region", "low", "high", "key"]]
+    return run
+
+
+def _join_regions(words: int, percent: int):
+    """The links (a, b) that span each component of each region."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         sets = list(shingle_sets(pa.array(rows["text"], pa.string()), words))
+        keys = rows["key"].to_numpy()
         # A repeated id can bring a text that is not the one looked for.
-        own = {key: s for key, s in zip(rows["key"], sets) if len(s) and set_key(s) == key}
-        keys = np.array([*own], np.int64)
-        root = similar_in_region([*own.values()], percent) if len(own) > 1 else np.arange(len(own))
-        return pd.DataFrame({"a": keys, "b": keys[root]})[lambda x: x.a != x.b]
+        own = np.array([len(s) > 0 and set_key(s) == k for k, s in zip(keys, sets)])
+        links = [np.zeros((0, 2), np.int64)]
+        for part in _regions(rows):
+            part = part[own[part]]
+            part = part[np.unique(keys[part], return_index=True)[1]]
+            if len(part) > 1:
+                root = similar_in_region([sets[i] for i in part], percent)
+                links.append(np.stack([keys[part], keys[part[root]]], axis=1))
+        found = np.concatenate(links)
+        return pd.DataFrame(found[found[:, 0] != found[:, 1]], columns=["a", "b"])
     return run
 
 
@@ -160,33 +206,35 @@ def similar_texts(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PE
     """
     docs = docs.select("id", F.coalesce("text", F.lit("")).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    described = saved(docs.mapInArrow(
-        _describe(words), f"id {kind}, key long, n_shingles long, shingle long, times long"), "sets")
+    described = saved(docs.mapInArrow(_describe(words), f"id {kind}, key long, n_shingles long, sketch binary, "
+                                                        "shingle long, times long"), "sets")
     rows = described.where("shingle is null").select("id", "key", "n_shingles")
     frequent = (described.where("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times"))
                 .where("times > 8").orderBy(F.desc("times"), "shingle").limit(COMMON_SHINGLES)
                 .select("shingle").toArrow())
     common = np.sort(frequent.column(0).to_numpy().astype(np.int64).view(np.uint64))
 
-    windows = saved(docs.mapInArrow(_windows(words, percent, common), "pivot long, key long"), "windows")
-    regions = (windows.groupBy("pivot").agg(F.min("key").alias("region"), F.max("key").alias("last"))
-               .where("region < last").select("pivot", "region"))
-    members = saved(windows.join(regions, "pivot").select("region", "key").distinct(), "members")
-    blocks_of = (members.groupBy("region").count()
-                 .withColumn("blocks", F.when(F.col("count") <= REGION_DOCUMENTS, 1)
-                             .otherwise(F.ceil(2 * F.col("count") / REGION_DOCUMENTS)).cast("int")))
+    pivot = Window.partitionBy("pivot")
+    members = saved(docs.mapInArrow(_windows(words, percent, common), "pivot long, key long")
+                    .select("key", F.min("key").over(pivot).alias("region"), F.max("key").over(pivot).alias("last"))
+                    .where("region < last").select("region", "key").distinct(), "members")
+    n_blocks = F.when(F.col("count") <= REGION_DOCUMENTS, 1).otherwise(F.ceil(2 * F.col("count") / REGION_DOCUMENTS))
+    sizes = members.groupBy("region").count().select("region", n_blocks.cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("key"), "blocks").cast("int")
-    placed = (members.join(blocks_of, "region")
-              .select("region", "key", block.alias("own"),
-                      F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-              .groupBy("key").agg(F.collect_list(F.struct(
-                  "region", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-                  .alias("places")))
-    chosen = rows.where("key is not null").groupBy("key").agg(F.min(F.struct("id")).alias("one"))
-    wanted = placed.join(chosen, "key").select("key", "places", F.col("one.id").alias("wanted"))
+    bins = F.pmod(F.xxhash64("region", "low", "high"), F.lit(members.count() // BIN_DOCUMENTS + 1)).alias("bin")
+    texts = (described.where("key is not null").groupBy("key")
+             .agg(F.min(F.struct("id", "n_shingles", "sketch")).alias("one")))
+    near = (members.join(sizes, "region")
+            .select("region", "key", block.alias("own"),
+                    F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+            .select("region", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+            .join(texts.select("key", "one.n_shingles", "one.sketch"), "key")
+            .groupBy(bins).applyInPandas(_near(percent), "region long, low int, high int, key long"))
+    wanted = (near.groupBy("key").agg(F.collect_list(F.struct("region", "low", "high")).alias("places"))
+              .join(texts.select("key", F.col("one.id").alias("wanted")), "key"))
     links = (docs.join(wanted, F.col("id").eqNullSafe(F.col("wanted")))
              .select("key", "text", F.explode("places").alias("place")).select("key", "text", "place.*")
-             .groupBy("region", "low", "high").applyInPandas(_join_region(words, percent), "a long, b long"))
+             .groupBy(bins).applyInPandas(_join_regions(words, percent), "a long, b long"))
     return (rows.join(components(links).withColumnRenamed("node", "key"), "key", "left")
             .select("id", "key", "n_shingles", F.coalesce("component", "key").alias("component")))
 

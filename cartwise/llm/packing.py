@@ -31,7 +31,7 @@ CAPACITY = 1024
 END = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_STEPS = 2_000  # fillings that the search tries before it takes its best plan
+MOST_STEPS = 500  # fillings that the search tries before it takes its best plan
 MOST_TRIES = 2_000  # lengths tried for one sequence before it takes the best fit
 ROWS_IN_BUCKET = 20_000
 KEPT_CHUNKS = 1 << 19
