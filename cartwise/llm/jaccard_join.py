@@ -39,7 +39,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 REGION_DOCUMENTS = 2048  # that are joined at once
 BIN_DOCUMENTS = 4096  # of small regions that share a task
-CLASSES = 64
+LEAST_CLASSES = 64
 COMMON_SHINGLES = 1 << 20  # that are put last in the order of rarity, 8 bytes each
 
 
@@ -65,10 +65,16 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(shingles * np.uint64(3) + np.uint64(len(shingles))).sum().astype(np.int64))
 
 
+def n_classes(n: int) -> int:
+    """A power of two, so that counts for fewer classes are sums of those for more."""
+    return max(LEAST_CLASSES, 1 << max(0, int(n).bit_length() - 2))
+
+
 def sketch(shingles: np.ndarray) -> bytes:
     """How many shingles are in each class; two sets differ by at least as much as their counts."""
-    counts = np.bincount((shingles >> np.uint64(7)) % np.uint64(CLASSES), minlength=CLASSES)
-    return np.minimum(counts, 65535).astype(np.uint16).tobytes()
+    n = n_classes(len(shingles))
+    counts = np.bincount((shingles >> np.uint64(7)) % np.uint64(n), minlength=n)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
 def window_size(n: int, percent: int) -> int:
@@ -161,17 +167,28 @@ def _regions(rows: pd.DataFrame) -> Iterator[np.ndarray]:
 
 
 def _near(percent: int):
-    """Keep the members of a region whose counts allow a link with another member."""
+    """Keep the members of a region whose sizes and counts allow a link with another member."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         size = rows["n_shingles"].to_numpy()
-        counts = np.frombuffer(b"".join(rows["sketch"]), np.uint16).reshape(-1, CLASSES).astype(np.int32)
+        counts = [np.frombuffer(s, np.uint8).astype(np.int32) for s in rows["sketch"]]
         kept = np.zeros(len(rows), bool)
         for part in _regions(rows):
+            part = part[np.argsort(size[part], kind="stable")]
+            # A larger text has as many classes or more, whose counts fold into those of the smaller.
+            folded, level = {}, 0
             for k, i in enumerate(part[:-1]):
-                rest = part[k + 1:]
+                most = np.searchsorted(100 * size[part], 10_000 * size[i] // percent, "right")
+                if most <= k + 1:
+                    continue
+                if level != len(counts[i]):
+                    level, folded = len(counts[i]), {}
+                for j in part[k:most]:
+                    if j not in folded:
+                        folded[j] = counts[j].reshape(-1, level).sum(axis=0)
+                rest = part[k + 1:most]
+                differ = np.abs(np.stack([folded[j] for j in rest]) - folded[i]).sum(axis=1)
                 # At similarity s, two sets differ in at most (1 - s) / (1 + s) of their summed sizes.
-                near = rest[(100 + percent) * np.abs(counts[rest] - counts[i]).sum(axis=1)
-                            <= (100 - percent) * (size[rest] + size[i])]
+                near = rest[(100 + percent) * differ <= (100 - percent) * (size[rest] + size[i])]
                 kept[near] = True
                 kept[i] |= len(near) > 0
         return rows.loc[kept, ["region", "low", "high", "key"]]
