@@ -33,7 +33,7 @@ from cartwise.llm.text_blocks import Block, blocks, mixed
 
 LENGTH = 100
 ANCHOR = 40
-STRETCHES_IN_BIN = 20_000
+STRETCHES_IN_BIN = 8_000
 PLACE_BITS = np.uint64((1 << 28) - 1)
 
 
@@ -150,8 +150,8 @@ class Suffixes:
     def equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether the pairs are equal; equal hashes are verified byte by byte."""
         same = self.common(a, b) == LENGTH
-        for at in range(0, len(a), 1 << 16):
-            part = np.flatnonzero(same[at:at + (1 << 16)]) + at
+        for at in range(0, len(a), 1 << 13):
+            part = np.flatnonzero(same[at:at + (1 << 13)]) + at
             reach = np.arange(LENGTH)
             same[part] = (self.block.data[a[part, None] + reach] == self.block.data[b[part, None] + reach]).all(axis=1)
         return same

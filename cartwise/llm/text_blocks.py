@@ -1,7 +1,7 @@
 """Whole texts as numpy arrays: words, lines and hashes of any stretch of bytes.
 
 An Arrow column of texts is one buffer of UTF-8 bytes.  ``blocks`` walks that
-buffer in pieces of a few megabytes that hold whole texts, so that the work on
+buffer in pieces of half a megabyte that hold whole texts, so that the work on
 a batch needs bounded memory and no Python object for each word.
 
 Hashes are polynomials modulo 2**64 over random values of the bytes.  With the
@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
