@@ -51,8 +51,9 @@ def norm(a) -> Column:
 
 
 def cosine(a, b) -> Column:
-    """Cosine similarity in double precision; null when a norm is zero."""
-    return F.try_divide(dot(a, b), norm(a) * norm(b))
+    """Cosine similarity, from -1 to 1 whatever the rounding; null when a norm is zero."""
+    value = F.try_divide(dot(a, b), norm(a) * norm(b))
+    return F.when(value > 1, 1.0).when(value < -1, -1.0).otherwise(value)
 
 
 def unit(a) -> Column:

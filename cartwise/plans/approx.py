@@ -10,32 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwise.operators.sizing import checked_broadcast
 from cartwise.sources.tables import open_shop, with_clean_tables
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
-EXACT_BELOW = 300
+SKETCH_BITS = 14
 
 
-def approx_product_buyers(history: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact line counts and estimated distinct buyers per product.
+def approx_product_buyers(history: DataFrame) -> DataFrame:
+    """Exact line counts and estimated distinct buyers per product, in one pass.
 
-    HyperLogLog++ estimates every product's buyers; products whose estimate
-    is small (at most a few hundred) are recounted exactly from their own
-    distinct (product, user) pairs, which is cheap because they are small.
-    The estimate never exceeds the product's line count.
+    A sketch holds few buyers exactly and errs by about 1 % beyond that.  The
+    estimate never exceeds the product's line count.
     """
-    est = history.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.approx_count_distinct("user_id", rsd).alias("_est"))
-    small = checked_broadcast(est.where(F.col("_est") <= EXACT_BELOW).select("product_id"),
-                              persist=True)
-    exact = (history.join(small, "product_id", "left_semi").select("product_id", "user_id")
-             .distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, "product_id", "left")
-            .select("product_id", "n_lines",
-                    F.least(F.coalesce("_exact", "_est"), F.col("n_lines")).cast("long")
-                    .alias("n_buyers_est")))
+    buyers = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS))
+    return (history.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_lines"), buyers.alias("buyers"))
+            .select("product_id", "n_lines", F.least("buyers", "n_lines").cast("long").alias("n_buyers_est")))
 
 
 def approx_basket_size_quantiles(prior_lines: DataFrame, train_lines: DataFrame,

@@ -32,7 +32,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -155,25 +154,18 @@ def flag_vectors(raw: DataFrame) -> DataFrame:
 class ShopData:
     """Cleaned tables of one folder; every attribute is a lazy DataFrame plan.
 
-    Cleaned orders and the two line tables joined to their orders feed almost
-    every job, and several times within one job (features, targets, labels).
-    With ``reuse`` set they are persisted (memory, spilling to disk) the first
-    time a job runs, so the cleaning shuffle happens once per session; a lost
-    block is recomputed from its lineage.  The hash partitioning on order_id
-    is kept by the cached data.
+    Nothing is kept between jobs, so each job reads the files that are there
+    when it starts.  Jobs that run often should read the tables that
+    ``load_validated_dataset`` has cleaned once, through ``open_clean``.
     """
 
     spark: SparkSession
     raw: dict
-    reuse: bool = True
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.reuse else df
 
     @cached_property
     def orders(self) -> DataFrame:
         """Kept orders of every eval_set, hash-partitioned on order_id."""
-        return self._keep(flag_orders(self.raw["shop_orders"])
+        return (flag_orders(self.raw["shop_orders"])
                           .where(F.col("_rule").isNull())
                           .select(*S.ORDER_COLUMNS))
 
@@ -184,13 +176,13 @@ class ShopData:
     def history(self) -> DataFrame:
         """Kept prior lines with their order's columns (the feature input)."""
         orders = self.orders_of("prior").drop("placed_at")
-        return self._keep(kept_lines_with_orders(self.raw["prior_lines"], orders))
+        return kept_lines_with_orders(self.raw["prior_lines"], orders)
 
     @cached_property
     def train_history(self) -> DataFrame:
         """Kept train lines with their order's columns."""
         orders = self.orders_of("train").drop("placed_at")
-        return self._keep(kept_lines_with_orders(self.raw["train_lines"], orders))
+        return kept_lines_with_orders(self.raw["train_lines"], orders)
 
     @property
     def prior_lines(self) -> DataFrame:
@@ -237,7 +229,7 @@ class CleanShopData(ShopData):
     def __init__(self, spark: SparkSession, clean_dir: str):
         base = clean_dir.rstrip("/")
         raw = {name: spark.read.parquet(f"{base}/{name}.parquet") for name in S.TABLES}
-        super().__init__(spark, raw, reuse=False)
+        super().__init__(spark, raw)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -281,17 +273,22 @@ def open_clean(spark: SparkSession, clean_dir: str) -> ShopData:
     return CleanShopData(spark, clean_dir)
 
 
-_OPEN: dict = {}
-
-
 def open_shop(spark: SparkSession, folder: str) -> ShopData:
-    """Cleaned tables of ``folder`` (plans are built once per session and folder)."""
-    key = (id(spark), spark.sparkContext.applicationId, folder.rstrip("/"))
-    data = _OPEN.get(key)
-    if data is None:
-        data = ShopData(spark, read_raw(spark, folder))
-        _OPEN[key] = data
-    return data
+    """Cleaned tables of ``folder``, read anew at each call."""
+    return ShopData(spark, read_raw(spark, folder))
+
+
+def delivered_files(spark: SparkSession, folder: str) -> tuple:
+    """Name, size and change time of every raw file, which tell whether a fitted model is current."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in S.TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
 
 
 # DuckDB SQL for the cleaned tables, shared by the reference SQL of every job.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwise.session import work_dir
-from cartwise.sources.schemas import LINE_COLUMNS
+from cartwise.sources.schemas import LINE_COLUMNS, LINES
 from cartwise.sources.tables import (RULE_LINE_CONFLICT, RULE_UNKNOWN_ORDER, _local_line_checks,
                                      _first_rule, open_shop)
 from cartwise.streaming.sources import exists, run_until_caught_up, stream_table, write_batch
@@ -61,10 +61,14 @@ def order_lines_dedup_stream(spark: SparkSession, input_dir: str, state_dir: str
     landed, kept, quarantine = (f"{state_dir}/landed", f"{state_dir}/kept",
                                 f"{state_dir}/quarantine")
 
+    landed_schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in LINES.fields]
+                              + ["_arrival_file string", "_arrival_row long", "batch_id long"])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = None
         if exists(spark, landed):
-            earlier = (spark.read.parquet(landed).where(F.col("batch_id") < batch_id)
+            # The schema is declared because a stop can leave the folder without data files.
+            earlier = (spark.read.schema(landed_schema).parquet(landed).where(F.col("batch_id") < batch_id)
                        .withColumnRenamed("batch_id", "_batch"))
         rows = classify_batch(batch, earlier, orders, batch_id).persist()
         write_batch(rows.where(F.col("_status") == "kept").select(*LINE_COLUMNS), kept, batch_id)

@@ -21,13 +21,10 @@ def test_candidate_plan(spark):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_scan_prunes_columns(spark):
-    shop = open_shop(spark, data_dir("sf0.01"))
-    df = R.orders_by_hour(shop.orders)
-    df._jdf.queryExecution().executedPlan()
-    text = df._jdf.queryExecution().toString()
-    scans = re.findall(r"ReadSchema: struct<([^>]*)>", text)
-    assert scans and all("placed_at" in s or "order_id" in s for s in scans)
+def test_order_report_scans_orders_once(spark):
+    df = R.orders_by_hour(open_shop(spark, data_dir("sf0.01")).orders)
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert re.findall(r"Location: .*?/(\w+)\.parquet", plan) == ["shop_orders"]
 
 
 def test_neighbour_round_has_no_cartesian(spark):
