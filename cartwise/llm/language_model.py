@@ -30,8 +30,8 @@ OWN_CLASSES = 200  # of the most frequent tokens
 CLASSES = 256
 WIDTH = 16
 NOISE = 64
-BATCH = 4096
-RATE = 0.2
+BATCH = 1024
+RATE = 0.1
 LOOKUP_WORDS = 1 << 18  # whose counts every task holds, 16 bytes each; the others are joined
 END = np.uint64(1)  # the token that ends every text
 
@@ -90,8 +90,12 @@ def start_parameters(shares: np.ndarray) -> np.ndarray:
     return start
 
 
-def train(parameters: np.ndarray, seen: np.ndarray, shares: np.ndarray, rng: np.random.Generator) -> None:
-    """One pass of noise-contrastive estimation over rows of ``Classes.contexts``, in place."""
+def train(parameters: np.ndarray, seen: np.ndarray, shares: np.ndarray, rng: np.random.Generator,
+          past: np.ndarray) -> None:
+    """One pass of noise-contrastive estimation over rows of ``Classes.contexts``, in place.
+
+    ``past`` sums the squared gradients of all passes.
+    """
     vectors, bias = parameters[2, :, :WIDTH], parameters[2, :, WIDTH]
     odds = np.log(NOISE * shares).astype(np.float32)
     one_hot = np.eye(CLASSES, dtype=np.float32)
@@ -103,28 +107,29 @@ def train(parameters: np.ndarray, seen: np.ndarray, shares: np.ndarray, rng: np.
         false = query @ vectors[noise].T + bias[noise] - odds[noise]
         up = 1 / (1 + np.exp(np.minimum(true, 30)))
         down = 1 / (1 + np.exp(-np.maximum(false, -30)))
-        step = RATE * 16 / len(word)
         to_query = up[:, None] * vectors[word] - down @ vectors[noise]
         hot = one_hot[word]
-        to_vectors = hot.T @ (up[:, None] * query)
-        np.subtract.at(to_vectors, noise, down.T @ query)
-        to_bias = up @ hot
-        np.subtract.at(to_bias, noise, down.sum(axis=0))
-        parameters[0, :, :WIDTH] += step * (one_hot[older].T @ to_query)
-        parameters[1, :, :WIDTH] += step * (one_hot[last].T @ to_query)
-        vectors += step * to_vectors
-        bias += step * to_bias
+        change = np.zeros_like(parameters)
+        change[0, :, :WIDTH] = one_hot[older].T @ to_query
+        change[1, :, :WIDTH] = one_hot[last].T @ to_query
+        change[2, :, :WIDTH] = hot.T @ (up[:, None] * query)
+        change[2, :, WIDTH] = up @ hot
+        np.subtract.at(change[2], noise, np.column_stack([down.T @ query, down.sum(axis=0)]))
+        # Each parameter steps by its own past gradients, as frequent classes get far larger ones.
+        past += change**2
+        parameters += RATE * change / np.sqrt(past + 1e-6)
 
 
 def _train_part(own: np.ndarray, shares: np.ndarray):
     """(place, value, tokens): the parameters that a task's documents give."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, parameters, n = Classes(own), start_parameters(shares), 0
+        past = np.zeros_like(parameters)
         rng = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
             for block in blocks(batch.column("text")):
                 seen = classes.contexts(*tokens(block))
-                train(parameters, rng.permutation(seen), shares, rng)
+                train(parameters, rng.permutation(seen), shares, rng, past)
                 n += len(seen)
         if n:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(parameters.size)), pa.array(parameters.ravel().astype(float)),
