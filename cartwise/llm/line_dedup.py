@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm.columns import ascii_lower, row_key, table
+from cartwise.llm.storage import saved
 
 MIN_CHARS = 10
 ASCII_SPACE = " \t\n\x0b\x0c\r"
@@ -30,10 +31,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id").alias("id"),
                        F.coalesce("text", F.lit("")).alias("text"),
                        row_key("doc_id", "text").alias("key"))
-    lines = (rows.select("id", "key", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
-             .withColumn("line", ascii_lower(F.btrim("line", F.lit(ASCII_SPACE))))
-             .where(F.char_length("line") >= min_chars)
-             .select("id", "key", "pos", F.unhex(F.md5("line")).alias("line")))
+    stripped = F.transform(F.split("text", "\n", -1), lambda line: F.btrim(line, F.lit(ASCII_SPACE)))
+    lines = saved(rows.select("id", "key", F.posexplode(stripped).alias("pos", "line"))
+                  .where(F.char_length("line") >= min_chars)
+                  .select("id", "key", "pos", F.unhex(F.md5(ascii_lower(F.col("line")))).alias("line")), "lines")
     repeated = (lines.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                 .where("first < last").select("line", "first"))
     dropped = (lines.join(repeated, "line").where("id > first")
