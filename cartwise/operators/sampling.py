@@ -19,6 +19,7 @@ from cartwise.functions.columns import hash_bucket, seeded_hash
 from cartwise.operators.sizing import checked_broadcast
 
 DEFAULT_SEED = 1234
+SAMPLE_DIGITS = 4  # of the hash, which make 65,536 buckets
 
 
 def _bucket_digits(n_rows: int) -> int:
@@ -55,13 +56,36 @@ def hash_rank(df: DataFrame, keys, seed=DEFAULT_SEED, strata=(), rank_col="_rank
 
 
 def exact_sample(df: DataFrame, fraction: float, keys, seed=DEFAULT_SEED) -> DataFrame:
-    """Exactly round(fraction * n) rows, every subset of that size equally likely."""
-    n = df.count()
-    k = int(math.floor(fraction * n + 0.5))
-    if k >= n:
+    """Exactly round(fraction * n) rows, every subset of that size equally likely.
+
+    The result is a plain filter on the seeded hash: rows are counted by the
+    first digits of their hash, then only the bucket with the last sampled row
+    is looked at more closely, so no row moves to be sampled.
+    """
+    hashed = df.withColumn("_h", seeded_hash(seed, *keys))
+    bucket = F.substring("_h", 1, SAMPLE_DIGITS)
+
+    def upto(rows: DataFrame, key: str) -> DataFrame:
+        running = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.groupBy(key).agg(F.count("*").alias("n")).withColumn("upto", F.sum("n").over(running))
+
+    cut = (upto(hashed.select(bucket.alias("bucket")), "bucket")
+           .withColumn("total", F.sum("n").over(Window.partitionBy()))
+           .withColumn("k", F.floor(F.lit(float(fraction)) * F.col("total") + 0.5))
+           .where(F.col("upto") >= F.least(F.greatest("k", F.lit(1)), "total"))
+           .orderBy("bucket").first())
+    if cut is None or cut.k >= cut.total:
         return df
-    ranked = hash_rank(df, keys, seed, n_rows=n)
-    return ranked.where(F.col("_rank") <= k).drop("_rank", "_stratum_n")
+    if cut.k <= 0:
+        return df.limit(0)
+    need = cut.k - (cut.upto - cut.n)
+    last = (upto(hashed.where(bucket == cut.bucket).select("_h"), "_h").where(F.col("upto") >= need)
+            .orderBy("_h").first())
+    if last.upto <= need:
+        return hashed.where(F.col("_h") <= last["_h"]).drop("_h")
+    # Rows with equal keys share a hash; some of those at the cut stay out.
+    ranked = hash_rank(df, keys, seed)
+    return ranked.where(F.col("_rank") <= cut.k).drop("_rank", "_stratum_n")
 
 
 def stratified_split(df: DataFrame, strata, p: float, keys, seed=DEFAULT_SEED,

@@ -26,6 +26,19 @@ def test_rounding_half_up(spark):
     assert exact_sample(frame(spark, 25), 0.1, ["k"]).count() == 3
 
 
+def test_sample_edges(spark):
+    assert exact_sample(frame(spark, 0), 0.1, ["k"]).count() == 0
+    assert exact_sample(frame(spark, 3), 0.1, ["k"]).count() == 0
+    assert exact_sample(frame(spark, 9), 1.0, ["k"]).count() == 9
+    repeated = frame(spark, 1).crossJoin(spark.range(10)).select("k", "y")
+    assert exact_sample(repeated, 0.3, ["k"]).count() == 3
+
+
+def test_sample_is_a_filter_without_shuffle(spark):
+    plan = exact_sample(frame(spark), 0.1, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert "Filter" in plan and "Exchange" not in plan
+
+
 def test_stratified_split_counts(spark):
     df = frame(spark)
     split = stratified_split(df, ["y"], 0.25, ["k"], seed=1).cache()
