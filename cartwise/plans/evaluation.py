@@ -89,6 +89,43 @@ def threshold_sweep(df: DataFrame, score: str = DEFAULT_SCORE, thresholds=SWEEP,
                        F.try_divide(2 * tp, 2 * tp + fp + fn).alias("f1"))
 
 
+SCORE_BUCKETS = 10_000
+
+
+def best_threshold(df: DataFrame, score: str = "probability", label: str = "reordered",
+                   default: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The threshold with the largest pooled F1 among 0 and all scores, next to F1 at ``default``.
+
+    Scores lie in [0, 1].  Rows are counted per distinct score; running counts
+    are taken within buckets of scores and shifted by the buckets above, so
+    that no task has to hold all scores.
+    """
+    s, y = F.col(score).cast("double"), (F.col(label) == 1).cast("long")
+    zero = df.sparkSession.range(1).select(F.lit(0.0).alias("threshold"), F.lit(0).cast("long").alias("n"),
+                                           F.lit(0).cast("long").alias("hits"))
+    counts = (df.where(s.isNotNull()).select(s.alias("threshold"), F.lit(1).cast("long").alias("n"), y.alias("hits"))
+              .unionByName(zero).groupBy("threshold").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+              .withColumn("bucket", F.floor(F.col("threshold") * SCORE_BUCKETS)))
+    above = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+               .select("bucket", F.coalesce(F.sum("n").over(above), F.lit(0)).alias("n_above"),
+                       F.coalesce(F.sum("hits").over(above), F.lit(0)).alias("hits_above")))
+    inside = (Window.partitionBy("bucket").orderBy(F.desc("threshold"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    positives = df.agg(F.coalesce(F.sum(y), F.lit(0))).scalar()
+    at = (counts.withColumn("n_in", F.coalesce(F.sum("n").over(inside), F.lit(0)))
+          .withColumn("hits_in", F.coalesce(F.sum("hits").over(inside), F.lit(0)))
+          .join(offsets, "bucket")
+          .select("threshold", (F.col("n_in") + F.col("n_above")).cast("double").alias("predicted"),
+                  (F.col("hits_in") + F.col("hits_above")).cast("double").alias("tp"),
+                  positives.cast("double").alias("positives")))
+    rates = at.select("threshold", F.try_divide("tp", "predicted").alias("precision"),
+                      F.try_divide("tp", "positives").alias("recall"),
+                      F.try_divide(2 * F.col("tp"), F.col("predicted") + F.col("positives")).alias("f1"))
+    return (rates.orderBy(F.desc_nulls_last("f1"), "threshold").limit(1)
+            .withColumn("f1_at_default", f1_score(df, score, default, label).select("f1").scalar()))
+
+
 def select_by_threshold(cand: DataFrame, score: str = DEFAULT_SCORE,
                         threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Candidates scoring strictly above the threshold (null scores never kept)."""

@@ -151,9 +151,11 @@ def vector_columns(vectors: DataFrame) -> DataFrame:
                             for i in range(VECTOR_SIZE)])
 
 
-def candidate_features(shop: ShopData) -> DataFrame:
+def candidate_features(shop: ShopData, vectors: DataFrame | None = None) -> DataFrame:
     """One row per target order and previously bought product, with 51 features.
 
+    ``vectors`` (token, components) take the place of the stored product vectors.
+
     history -> shuffle on user_id -> pair and user aggregates (no further
     exchange) -> join on user_id (co-partitioned) -> size-checked broadcast of
     product features and vectors -> train label joined on the user_id
@@ -163,8 +165,9 @@ def candidate_features(shop: ShopData) -> DataFrame:
     pairs = _pair_aggregate(history)
     prods = checked_broadcast(product_features_from_pairs(pairs), persist=True)
     users = user_features(shop.orders, history)
-    vectors = checked_broadcast(vector_columns(shop.product_vectors),
-                                bound=shop.raw["product_vectors"])
+    stored = vectors is None
+    vectors = checked_broadcast(vector_columns(shop.product_vectors if stored else vectors),
+                                bound=shop.raw["product_vectors"] if stored else vectors)
     labels = shop.train_history.select(
         "user_id", "order_id", "product_id", F.col("reordered").alias("_label"))
     n = F.col("user_orders")

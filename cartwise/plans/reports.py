@@ -213,6 +213,38 @@ def customer_drilldown(shop: ShopData, user_id: int | None = None, after: int =
             .join(names, "product_id", "left").select(*cols, "product_name"))
 
 
+def department_reorder_rates(shop: ShopData) -> DataFrame:
+    """Reorder rate and basket share of each department and of each of its aisles.
+
+    Lines are summed per basket first, on the partitioning by order that they
+    already have; only one row per group and partition moves after that.
+    Lines of unknown products form a group with null ids.
+    """
+    def one_each(name: str, key: str, *values: str) -> DataFrame:
+        rows = getattr(shop, name).groupBy(key).agg(F.min(F.struct(*values)).alias("_v"))
+        return checked_broadcast(rows.select(key, "_v.*"), bound=shop.raw[name])
+
+    def rates(level: str, per_basket: DataFrame, *keys: str) -> DataFrame:
+        return per_basket.groupBy(*keys).agg(
+            F.lit(level).alias("level"), F.sum("n").alias("n_lines"), F.sum("again").alias("again"),
+            F.count(F.lit(1)).alias("n_baskets"))
+
+    sums = [F.sum("n").alias("n"), F.sum("again").alias("again")]
+    lines = shop.prior_lines
+    total = lines.agg(F.count_distinct("order_id")).scalar()
+    per_aisle = (lines.select("order_id", "product_id", F.lit(1).alias("n"), F.col("reordered").alias("again"))
+                 .join(one_each("products", "product_id", "department_id", "aisle_id"), "product_id", "left")
+                 .groupBy("order_id", "department_id", "aisle_id").agg(*sums))
+    per_department = per_aisle.groupBy("order_id", "department_id").agg(*sums)
+    both = rates("aisle", per_aisle, "department_id", "aisle_id").unionByName(
+        rates("department", per_department, "department_id").withColumn("aisle_id", F.lit(None).cast("int")))
+    return (both.join(one_each("departments", "department_id", "department"), "department_id", "left")
+            .join(one_each("aisles", "aisle_id", "aisle"), "aisle_id", "left")
+            .select("level", "department_id", "aisle_id", "department", "aisle", "n_lines",
+                    safe_ratio("again", "n_lines").alias("reorder_rate"), "n_baskets",
+                    safe_ratio(F.col("n_baskets"), total).alias("basket_share")))
+
+
 def search_products(products: DataFrame, pattern: str = "white wine") -> DataFrame:
     """Catalog rows whose name matches ``pattern`` anywhere, ignoring case (Unicode)."""
     return products.where(F.coalesce(F.col("product_name").rlike("(?iu)" + pattern),
@@ -387,6 +419,10 @@ def customer_drilldown_from(spark: SparkSession, folder: str) -> DataFrame:
     return customer_drilldown(_shop(spark, folder))
 
 
+def department_reorder_rates_from(spark: SparkSession, folder: str) -> DataFrame:
+    return department_reorder_rates(_shop(spark, folder))
+
+
 def search_products_from(spark: SparkSession, folder: str) -> DataFrame:
     return search_products(_shop(spark, folder).products)
 
@@ -521,6 +557,20 @@ picked AS (
   SELECT 'next', order_id, order_number, product_id, add_to_cart_order, reordered
   FROM train_history WHERE user_id IN (SELECT user_id FROM chosen))
 SELECT k.*, p.product_name FROM picked k LEFT JOIN clean_products p ON p.product_id = k.product_id""")
+DEPARTMENT_REORDER_RATES_SQL = with_clean_tables(""",
+placed AS (
+  SELECT l.order_id, l.reordered, p.department_id, p.aisle_id
+  FROM clean_prior l LEFT JOIN clean_products p ON p.product_id = l.product_id),
+levels AS (
+  SELECT 'aisle' AS level, department_id, aisle_id, count(*) AS n_lines, avg(reordered) AS reorder_rate,
+         count(DISTINCT order_id) AS n_baskets FROM placed GROUP BY department_id, aisle_id
+  UNION ALL
+  SELECT 'department', department_id, NULL, count(*), avg(reordered), count(DISTINCT order_id)
+  FROM placed GROUP BY department_id)
+SELECT v.level, v.department_id, v.aisle_id, d.department, a.aisle, v.n_lines, v.reorder_rate, v.n_baskets,
+       v.n_baskets / (SELECT count(DISTINCT order_id) FROM clean_prior) AS basket_share
+FROM levels v LEFT JOIN clean_departments d ON d.department_id = v.department_id
+LEFT JOIN clean_aisles a ON a.aisle_id = v.aisle_id""")
 SEARCH_PRODUCTS_SQL = with_clean_tables("""
 SELECT * FROM clean_products WHERE regexp_matches(product_name, 'white wine', 'i')""")
 PRODUCT_CATALOG_SQL = with_clean_tables("""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cartwise.plans import approx, embeddings, evaluation, examples, features, profiles
+from cartwise.plans import affinity, approx, embeddings, evaluation, examples, features, profiles
 from cartwise.sources.tables import with_clean_tables
 from cartwise.plans import recommend, reports, sequences
 from cartwise.sources import validation
@@ -35,6 +35,8 @@ CASES = [
     (evaluation, "select_by_count"), (evaluation, "predicted_baskets"),
     (evaluation, "stratified_split"), (recommend, "interactions"),
     (recommend, "user_item_matrix"), (approx, "frequent_products_approx"),
+    (affinity, "products_bought_together"), (affinity, "repurchase_intervals"),
+    (reports, "department_reorder_rates"),
 ]
 
 
