@@ -1,8 +1,8 @@
-"""Physical plans: no Python UDFs, no cartesian products, pushed-down scans,
-no single-partition window over a fact table, and one shuffle of history."""
+"""Physical plans: no Python UDFs, no cartesian products, and only the tables that a job needs."""
 
 import re
 
+from cartwise.plans import affinity as A
 from cartwise.plans import features as Fe
 from cartwise.plans import recommend as Rc
 from cartwise.plans import reports as R
@@ -27,9 +27,9 @@ def test_order_report_scans_orders_once(spark):
     assert re.findall(r"Location: .*?/(\w+)\.parquet", plan) == ["shop_orders"]
 
 
-def test_neighbour_round_has_no_cartesian(spark):
-    pairs = Rc.interactions(open_shop(spark, data_dir("sf0.001")).history)
-    ranks = Rc._token_ranks(pairs)
-    sets = Rc._user_sets(pairs, ranks)
-    text = plan(Rc._round(sets, sets.select("user_id"), 0.5, Rc._hot_tokens(ranks, 100)))
-    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+def test_neighbour_search_and_product_pairs_have_no_cartesian(spark):
+    shop = open_shop(spark, data_dir("sf0.001"))
+    for df in (Rc.user_neighbours(Rc.interactions(shop.history)), A.products_bought_together(shop.prior_lines)):
+        text = plan(df)
+        assert "Join" in text
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
