@@ -4,9 +4,12 @@ Words score positive and tags negative.  How much they score is learned from
 pages that label their main part themselves, with an ``article`` or ``main``
 element: a word counts by how often words under the same landmark belong to
 the main part, a tag costs by how often it stands outside.  One linear scan
-then finds the contiguous stretch with the highest sum.  Menus, notices,
-comments and other elements that are never article text are left out of it,
-wherever they stand.
+then finds the contiguous stretch with the highest sum.  Menus and other
+elements that are never article text are left out of it, wherever they stand.
+
+Names such as "comments" or "with-sidebar" can mean a side part or the wrapper
+of the whole page.  An element with such a name is scanned on its own, and wins
+over the text around it only if it scores many times higher.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from cartwise.llm.columns import table
 
 LABELLED_PAGES = 2000  # about as many are read to learn the weights
+SIDE_SHARE = 0.1  # of its score counts for an element with the name of a side part
 LEAST_WORTH = 0.1  # words under landmarks that are this rarely in main parts are left out
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -33,42 +37,78 @@ TOKEN = re.compile(
     r"|(?P<text>[^<]+|<)", re.I | re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
-# Elements that never hold article text, and words in the names of such elements.
-APART = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
-APART_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
-               "comments", "consent", "cookie", "cookies", "disqus", "footer", "header", "masthead", "menu", "modal",
-               "nav", "navbar", "navigation", "newsletter", "notice", "pager", "pagination", "popup", "promo",
-               "related", "replies", "search", "share", "sharing", "sidebar", "skip", "social", "sponsor",
-               "sponsored", "subscribe", "toolbar", "widget"}
+# Elements that never hold article text, and words in the names of side parts.
+APART = {"nav", "header", "footer", "aside", "button", "select", "dialog", "menu", "head"}
+SIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
+              "comments", "consent", "cookie", "cookies", "disqus", "footer", "header", "masthead", "menu", "modal",
+              "nav", "navbar", "navigation", "newsletter", "notice", "pager", "pagination", "popup", "promo",
+              "related", "replies", "search", "share", "sharing", "sidebar", "skip", "social", "sponsor",
+              "sponsored", "subscribe", "toolbar", "widget"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 MAIN = {"article", "main"}
 
 
-def parts(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """(text or "", tag or landmark, inside the labelled main part, set apart) in page order."""
-    open_: list[tuple[str, str, bool, bool]] = [("", "page", False, False)]
+class Scope:
+    """A part of a page that is scanned on its own; ``share`` of its score counts against ``outer``."""
+
+    def __init__(self, outer: Scope | None = None, share: float = 1.0):
+        self.outer, self.share = outer, share
+        self.depth: int = outer.depth + 1 if outer else 0
+        self.shut: bool = not share or outer is not None and outer.shut
+        self.labelled: Scope | None = self if outer is None else None  # scans the main parts in it
+        self.has_main = False
+        self.best = self.total = 0.0
+        self.start, self.found = 0, (0, 0)
+
+    def main_part(self) -> Scope:
+        if self.labelled is None:
+            self.labelled = Scope(self)
+            self.labelled.labelled, self.labelled.shut = self.labelled, False
+        self.labelled.has_main = True
+        return self.labelled
+
+    def add(self, score: float, end: int) -> None:
+        """Go on with the scan by one piece, which ends at ``end``."""
+        self.total += score
+        if self.total > self.best:
+            self.best, self.found = self.total, (self.start, end)
+        elif self.total <= 0:
+            self.total, self.start = 0.0, end
+
+
+def parts(page: str) -> Iterator[tuple[str, str, bool, Scope]]:
+    """(text or "", tag or landmark, inside the labelled main part, scope) in page order."""
+    open_: list[tuple[str, str, bool, Scope]] = [("", "page", False, Scope())]
     for token in TOKEN.finditer(page):
         text, name = token["text"], token["name"]
         if text is not None:
             yield text, *open_[-1][1:]
         elif name:
             name = name.lower()
-            _, landmark, main, apart = open_[-1]
+            _, landmark, main, scope = open_[-1]
             if not token["close"]:
                 named = " ".join(next(filter(None, m), "") for m in NAMED.findall(token["rest"])).lower()
                 words = set(re.split(r"[^a-z]+", named)) - {""}
                 inner = name in MAIN
-                shut = apart or bool(words & APART_WORDS) and not inner or name in APART and not (
-                    name == "header" and main)
+                side = words & SIDE_WORDS
+                if main:
+                    side.discard("header")
+                if name in APART and not (name == "header" and main):
+                    scope = Scope(scope, 0.0)
+                elif inner:
+                    if not side and (name == "main" or not scope.shut):
+                        scope = scope.main_part()
+                elif (side or name == "form") and name not in ("html", "body"):
+                    scope = Scope(scope, SIDE_SHARE)
                 if name not in VOID and not token["rest"].endswith("/") and (
-                        named or name in APART or inner or name in {"div", "section", "body"}):
+                        named or name in APART or inner or name in {"div", "section", "body", "form"}):
                     mark = f"{name}.{min(words)}" if words else name if name not in ("div", "section") else landmark
-                    open_.append((name, mark, main or inner, shut))
-                yield "", name, main or inner, shut
+                    open_.append((name, mark, main or inner, scope))
+                yield "", name, main or inner, scope
             else:
-                yield "", name, main, apart
+                yield "", name, main, scope
                 if any(o[0] == name for o in open_):
                     while open_.pop()[0] != name:
                         pass
@@ -84,8 +124,8 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
         total: Counter = Counter()
         for frame in frames:
             for page in frame["html"]:
-                for text, name, main, apart in parts(page or ""):
-                    if not apart:
+                for text, name, main, scope in parts(page or ""):
+                    if scope.labelled is scope:
                         total["word " + name if text else "tag " + name, main] += len(text.split()) if text else 1
         yield pd.DataFrame([(k, inside, n) for (k, inside), n in total.items()], columns=["name", "inside", "n"])
 
@@ -97,27 +137,44 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
     return {r["name"]: (r.inside + 0.5) / (r.n + 1) for r in sums.collect()}
 
 
+def best_scope(scopes: set[Scope]) -> Scope:
+    """The scope whose stretch wins: from the inside out, each competes with those right inside it."""
+    for scope in list(scopes):
+        while scope.outer and scope.outer not in scopes:
+            scope = scope.outer
+            scopes.add(scope)
+    winners = {scope: (scope.best, scope) for scope in scopes}
+    for scope in sorted(scopes, key=lambda s: (-s.depth, s.found)):
+        if scope.outer:
+            inner = winners[scope][1]
+            share = 1.0 if inner.has_main and not scope.outer.has_main else scope.share
+            winners[scope.outer] = max(winners[scope.outer], (share * inner.best, inner), key=lambda w: w[0])
+    return next(winners[scope][1] for scope in scopes if not scope.outer)
+
+
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The text of the best stretch: blocks joined by a line break, white space reduced.
 
     A null or empty page, and one without words outside menus and the like, has none.
     """
-    kept, best, total, start, found = [], 0.0, 0.0, 0, (0, 0)
-    for text, name, _, apart in parts(page or ""):
+    kept: list[tuple[str, Scope | None]] = []  # tags break the lines of every scope
+    scopes = set()
+    for text, name, _, scope in parts(page or ""):
         if not text:
-            kept.append(" " if name == "br" else "" if name in INLINE else "\n")
-            total -= 0.0 if apart else 1.0 - weights.get("tag " + name, 0.9)
-        elif apart or (worth := weights.get("word " + name, 0.7)) < LEAST_WORTH:
-            kept.append("")
+            kept.append((" " if name == "br" else "" if name in INLINE else "\n", None))
+            score = weights.get("tag " + name, 0.9) - 1.0
+        elif (worth := weights.get("word " + name, 0.7)) < LEAST_WORTH:
+            continue
         else:
             plain = " ".join(f".{unescape(text) if '&' in text else text}.".split())[1:-1]
-            kept.append(plain)
-            total += len(plain.split()) * worth
-        if total > best:
-            best, found = total, (start, len(kept))
-        elif total <= 0:
-            total, start = 0.0, len(kept)
-    blocks = ("".join(kept[slice(*found)])).split("\n")
+            kept.append((plain, scope))
+            score = len(plain.split()) * worth
+        scopes.add(scope)
+        scope.add(score, len(kept))
+    if not scopes:
+        return ""
+    winner = best_scope(scopes)
+    blocks = "".join(piece for piece, scope in kept[slice(*winner.found)] if scope in (None, winner)).split("\n")
     return "\n".join(filter(None, (" ".join(b.split()) for b in blocks)))
 
 

@@ -68,6 +68,20 @@ def test_main_text_without_menus_notices_and_comments(spark):
     assert learn_weights(pages.where("false")) == {} and main_text("<p>Some <i>text", {}) == "Some text"
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<body class="has-sidebar">{}</body>', '<div class="content with-sidebar">{}</div>', '<form id="page">{}</form>',
+    '<div class="page-widget"><div class="no-comments">{}</div></div>'])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_wrappers_named_after_side_parts_keep_the_text(wrapper, tag):
+    story = " ".join(["A long story with many words in every line of it."] * 20)
+    side = "<div class=sidebar>" + "<article class=teaser>Read this next</article>" * 3 + "</div>"
+    replies = "<ol id=comments>" + "<li><article class=comment>I agree</article>" * 5 + "</ol>"
+    page = wrapper.format(f"<nav>Home</nav><{tag}><header class=entry-header><h1>Title</h1></header><p>{story}</p>"
+                          f"<div class=share>Share it</div><p>The end</p></{tag}>{side}{replies}") + "<p>Our site</p>"
+    title = "" if tag == "div" else "Title\n"
+    assert main_text(page, {"tag p": 0.9}).removesuffix("\nOur site") == f"{title}{story}\nThe end"
+
+
 def test_longest_site_rule_decides(spark):
     urls = ["http://a.example.org/es/x", "http://example.org/en/12", "http://example.com/de/", "http://notcom/fr/",
             "https://WWW.example.COM/fr/a?b", "http://best-casino.example/", "plain", None]
