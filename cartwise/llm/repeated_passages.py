@@ -12,6 +12,9 @@ suffixes are sorted only where it can matter:
 3. The stretches that differ somewhere go to a suffix sort, a mergesort whose
    comparisons find the common prefix of two suffixes by binary search over
    prefix hashes.  Neighbours that seem equal are verified byte by byte.
+4. An anchor with too many stretches for one task, as at the edges of a passage
+   that much of the corpus shares, is split further: each of its strings goes by
+   its own digest to the earliest place of that digest.
 
 Texts cross the network compressed.
 """
@@ -19,6 +22,7 @@ Texts cross the network compressed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,8 @@ from cartwise.llm.text_blocks import Block, blocks, mixed
 LENGTH = 100
 ANCHOR = 40
 STRETCHES_IN_BIN = 8_000
+STRETCHES_OF_ANCHOR = 2_000  # that are sorted together; the strings of larger anchors are compared by digest
+ROWS_AT_ONCE = 50_000
 PLACE_BITS = np.uint64((1 << 28) - 1)
 
 
@@ -85,19 +91,27 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of every stretch that needs sorting."""
+    """The bytes of every stretch that needs sorting; of a hot anchor's stretches, the digest of every string."""
+    kinds = {"anchor": pa.int64(), "start": pa.int64(), "lead": pa.int32(), "bytes": pa.binary(), "string": pa.binary()}
     unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         rows, out = [], []
-        for k, (packed, wanted) in enumerate(zip(batch.column("packed"), batch.column("wanted").to_pylist())):
+        for k, (packed, wanted) in enumerate(zip(batch.column("packed"), batch.column("wanted"))):
             text = unpack(packed.as_py())
-            out += [(w["anchor"], w["start"], w["lead"], text[w["start"]:w["start"] + w["more"] + LENGTH]) for w in wanted]
-            rows += [k] * len(wanted)
-        rows = pa.array(rows, pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(rows), batch.column("version").take(rows),
-             *[pa.array([o[i] for o in out], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.binary()))]],
-            ["id", "version", "anchor", "start", "lead", "bytes"])
+            for w in wanted.as_py():
+                start, end = w["start"], w["start"] + w["more"] + 1
+                if w["hot"]:
+                    out += [(None, at, None, None, blake2b(text[at:at + LENGTH], digest_size=16).digest())
+                            for at in range(start, end)]
+                else:
+                    out.append((w["anchor"], start, w["lead"], text[start:end + LENGTH - 1], None))
+            rows += [k] * (len(out) - len(rows))
+            if len(rows) >= ROWS_AT_ONCE or k == len(batch.column("packed")) - 1:
+                rows = pa.array(rows, pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(rows), batch.column("version").take(rows),
+                     *[pa.array([o[i] for o in out], t) for i, t in enumerate(kinds.values())]], ["id", "version", *kinds])
+                rows, out = [], []
 
 
 class Suffixes:
@@ -227,19 +241,26 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = saved(
         docs.mapInArrow(_anchors, f"id {kind}, version long, start long, more int, lead int, anchor long, whole long")
         .select("*", F.min(place).over(same).alias("first"),
-                (F.min("whole").over(anchor) < F.max("whole").over(anchor)).alias("mixed"))
+                (F.min("whole").over(anchor) < F.max("whole").over(anchor)).alias("mixed"),
+                (F.count("*").over(anchor) > STRETCHES_OF_ANCHOR).alias("hot"))
         .withColumn("repeated", place > F.col("first")).where("mixed or repeated")
         .drop("first", "whole", "mixed"), "stretches")
     packed = docs.mapInArrow(_compress, f"id {kind}, version long, packed binary")
     key = ["id", "version"]
     unsure = found.where("not repeated")
-    wanted = unsure.groupBy(*key).agg(F.collect_list(F.struct("anchor", "start", "lead", "more")).alias("wanted"))
+    wanted = unsure.groupBy(*key).agg(F.collect_list(F.struct("anchor", "start", "lead", "more", "hot")).alias("wanted"))
     match = lambda other: packed["id"].eqNullSafe(other["id"]) & (packed["version"] == other["version"])
-    sorted_ = (packed.join(wanted, match(wanted)).select(packed["id"], packed["version"], "packed", "wanted")
-               .mapInArrow(_cut, f"id {kind}, version long, anchor long, start long, lead int, bytes binary")
-               .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(unsure.count() // STRETCHES_IN_BIN + 1)))
+    cut = saved(packed.join(wanted, match(wanted)).select(packed["id"], packed["version"], "packed", "wanted")
+                .mapInArrow(_cut, f"id {kind}, version long, anchor long, start long, lead int, bytes binary, string binary"),
+                "cut")
+    sorted_ = (cut.where("string is null").drop("string")
+               .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(unsure.where("not hot").count() // STRETCHES_IN_BIN + 1)))
                .applyInArrow(_sort_stretches, f"id {kind}, version long, start long, more int"))
-    runs = (found.where("repeated").select(*key, "start", "more").unionByName(sorted_)
+    strings = cut.where("string is not null").select("string", place.alias("place"))
+    earliest = (strings.groupBy("string").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+                .where("first < last").drop("last"))
+    later = strings.join(earliest, "string").where("place > first").select("place.*", F.lit(0).alias("more"))
+    runs = (found.where("repeated").select(*key, "start", "more").unionByName(sorted_).unionByName(later)
             .groupBy(*key).agg(F.collect_list(F.struct("start", "more")).alias("runs")))
     return (packed.join(runs, match(runs), "left").select(packed["id"], "packed", "runs")
             .mapInArrow(_remove, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -11,6 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cartwise.llm import repeated_passages
 from cartwise.llm.decontaminate import find_items
 from cartwise.llm.jaccard_join import drop_near_copies, similar_in_region, similar_texts
 from cartwise.llm.language_model import score_texts
@@ -90,6 +91,27 @@ def test_removed_bytes_equal_brute_force(docs):
     assert all(bytes(r.kept) == want[r.id] and r.n_removed == r.n_bytes - len(r.kept) for r in found)
 
 
+def bounded(run, most):
+    """``run`` on groups of at most ``most`` rows; a larger one fails."""
+    def checked(rows):
+        assert len(rows) <= most, len(rows)
+        return run(rows)
+    return checked
+
+
+def test_passage_that_most_documents_share_fits_many_tasks(spark, monkeypatch):
+    passage = prose(50, 40)
+    edges = [prose(60 + k, 12) for k in range(7)]
+    texts = [f"{prose(1000 + k, 20)} {edges[k % 7]} {passage} {edges[k % 5]} {prose(2000 + k, 20)}" for k in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(3, texts[3]), (None, texts[8])], "id long, text string")
+    whole = {r.id: (bytes(r.kept), r.n_spans) for r in remove_repeats(docs).collect()}
+    monkeypatch.setattr(repeated_passages, "STRETCHES_OF_ANCHOR", 20, raising=False)
+    monkeypatch.setattr(repeated_passages, "STRETCHES_IN_BIN", 40)
+    monkeypatch.setattr(repeated_passages, "_sort_stretches", bounded(repeated_passages._sort_stretches, 150))
+    assert {r.id: (bytes(r.kept), r.n_spans) for r in remove_repeats(docs).collect()} == whole
+    assert passage.encode() in whole[None][0] and passage.encode()[50:-50] not in whole[0][0]
+
+
 def test_items_are_found_word_by_word(spark, docs):
     items = spark.createDataFrame([(1, " ".join(WORDS[40:60])), (1, None), (2, "Short, text!"), (3, prose(9, 30)), (4, "")],
                                   "id long, text string")
