@@ -236,9 +236,11 @@ def similar_texts(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PE
                     .select("key", F.min("key").over(pivot).alias("region"), F.max("key").over(pivot).alias("last"))
                     .where("region < last").select("region", "key").distinct(), "members")
     n_blocks = F.when(F.col("count") <= REGION_DOCUMENTS, 1).otherwise(F.ceil(2 * F.col("count") / REGION_DOCUMENTS))
-    sizes = members.groupBy("region").count().select("region", n_blocks.cast("int").alias("blocks"))
+    sizes = members.groupBy("region").count().select("region", "count", n_blocks.cast("int").alias("blocks"))
+    # Each member goes to as many pairs of blocks as its region has blocks.
+    copies = sizes.agg(F.sum(F.col("count") * F.col("blocks"))).first()[0] or 0
     block = F.pmod(F.xxhash64("key"), "blocks").cast("int")
-    bins = F.pmod(F.xxhash64("region", "low", "high"), F.lit(members.count() // BIN_DOCUMENTS + 1)).alias("bin")
+    bins = F.pmod(F.xxhash64("region", "low", "high"), F.lit(copies // BIN_DOCUMENTS + 1)).alias("bin")
     texts = (described.where("key is not null").groupBy("key")
              .agg(F.min(F.struct("id", "n_shingles", "sketch")).alias("one")))
     near = (members.join(sizes, "region")

@@ -11,7 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cartwise.llm import repeated_passages
+from cartwise.llm import jaccard_join, repeated_passages
 from cartwise.llm.decontaminate import find_items
 from cartwise.llm.jaccard_join import drop_near_copies, similar_in_region, similar_texts
 from cartwise.llm.language_model import score_texts
@@ -68,6 +68,17 @@ def test_similar_texts_equal_brute_force(spark, docs):
     assert {r.doc_id for r in kept.collect()} == {min((i for i, _ in g), key=lambda i: (i is not None, i)) for g in want}
 
 
+def test_large_region_is_joined_in_small_groups(spark, monkeypatch):
+    texts = [" ".join(WORDS[:k] + [f"changed{k}"] + WORDS[k + 1:]) for k in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    monkeypatch.setattr(jaccard_join, "REGION_DOCUMENTS", 32)
+    monkeypatch.setattr(jaccard_join, "BIN_DOCUMENTS", 64)
+    for name in ("_near", "_join_regions"):
+        made = getattr(jaccard_join, name)
+        monkeypatch.setattr(jaccard_join, name, lambda *args, made=made: bounded(made(*args), 400))
+    assert similar_texts(docs).select("component").distinct().count() == 1
+
+
 def test_region_join_links_by_exact_similarity():
     import numpy as np
     sets = [np.arange(a, a + 100, dtype=np.uint64) for a in (0, 5, 10, 60, 500)]
