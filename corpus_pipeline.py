@@ -44,8 +44,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's pieces and their places in sequences of 1,024 tokens."""
-    return packed_documents(docs.select(F.col("doc_id").alias("id"), "text")).withColumnRenamed("id", "doc_id")
+    """Each document's pieces with their tokens and their places in sequences of 1,024 tokens."""
+    pieces = packed_documents(docs.select(F.col("doc_id").alias("id"), "text"), with_ids=True)
+    return pieces.withColumnRenamed("id", "doc_id")
 
 
 STAGES = [("quality_rules", quality), ("line_dedup", lines), ("near_copies", near_copies),

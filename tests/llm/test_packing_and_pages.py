@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cartwise.llm.html_text import extract_text, learn_weights, main_text
 from cartwise.llm.packing import packed_documents, plan_sequences, token_sequences
 from cartwise.llm.url_filter import judge_urls
@@ -53,6 +54,16 @@ def test_packed_tokens_equal_the_tokenizer(spark):
     assert sum(len(r.ids) // 4 for r in token_sequences(packed).collect()) == sum(map(len, whole.values()))
 
 
+def test_packed_corpus_holds_its_tokens(spark):
+    texts = ["first line\nsecond line", "word " * 1500, ""]
+    packed = corpus_pipeline.packing(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = defaultdict(list)
+    for r in sorted(packed.collect(), key=lambda r: (r.doc_id, r.piece)):
+        found[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert found == {i: tokenizer.encode(t, add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
+
+
 PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><a href=/>Home page</a></nav>
 <div class="cookie-notice">We use cookies, please accept all of them.</div><{0}><h1>A  title</h1><p>First &amp; <b>best</b>
 <p>Second<br>line</p><aside>Read more</aside><form>Sign up</form></{0}><div id=comments><p>I agree with every word!</p></div>
