@@ -31,7 +31,7 @@ CAPACITY = 1024
 END = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_STEPS = 500  # fillings that the search tries before it takes its best plan
+MOST_STEPS = 500  # fillings that the search tries after its first plan before it takes the best one
 MOST_TRIES = 2_000  # lengths tried for one sequence before it takes the best fit
 ROWS_IN_BUCKET = 20_000
 KEPT_CHUNKS = 1 << 19
@@ -164,7 +164,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY,
     The first plan always takes the filling with the least waste, which is the
     best fit.  The search then backs up and tries other fillings wherever the
     waste so far still allows one sequence less, until the plan meets the
-    lower bound, nothing is left to try, or ``most_steps`` are used.
+    lower bound, nothing is left to try, or ``most_steps`` more fillings are used.
     """
     left = [0] * (capacity + 1)
     for length, n in counts.items():
@@ -194,7 +194,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY,
                 break
         filling = next(options, None) if best_size is None or steps < most_steps else None
         if filling is not None:
-            steps += 1
+            steps += best_size is not None
             lengths = (longest, *filling)
             more = capacity - sum(lengths)
             if best_size is None or waste + more <= (best_size - 1) * capacity - total:

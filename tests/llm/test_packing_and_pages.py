@@ -54,6 +54,11 @@ def test_packed_tokens_equal_the_tokenizer(spark):
     assert sum(len(r.ids) // 4 for r in token_sequences(packed).collect()) == sum(map(len, whole.values()))
 
 
+def test_search_goes_on_after_a_long_first_plan():
+    lengths = [4, 6, 7, 7, 8, 8, 8, 9, 10, 10, 17]
+    assert sum(times for times, _ in plan_sequences(Counter(lengths), 20, most_steps=6)) == 5
+
+
 def test_packed_corpus_holds_its_tokens(spark):
     texts = ["first line\nsecond line", "word " * 1500, ""]
     packed = corpus_pipeline.packing(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "")
