@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.columns import safe_ratio
 from cartwise.operators.sampling import DEFAULT_SEED, stratified_split
-from cartwise.plans.features import CANDIDATES_SQL, candidate_features, reorder_count_target
+from cartwise.plans.features import CANDIDATES_SQL, candidate_table, reorder_count_target
+from cartwise.session import cut_lineage
 from cartwise.sources.tables import open_shop, with_clean_tables
 
 DEFAULT_SCORE = "up_order_rate"
@@ -126,6 +127,28 @@ def best_threshold(df: DataFrame, score: str = "probability", label: str = "reor
             .withColumn("f1_at_default", f1_score(df, score, default, label).select("f1").scalar()))
 
 
+def basket_f1(orders: DataFrame, chosen: DataFrame) -> DataFrame:
+    """F1 of each order's predicted basket, with the mean over orders and the F1 pooled over all lines.
+
+    ``orders`` has one row (order_id, n_true) per judged order; ``chosen`` the
+    predicted (order_id, product_id, reordered), where ``reordered`` is 1 for a hit.
+    An order that reorders nothing and gets no prediction is right: its F1 is 1.
+    """
+    ids = F.array_join(F.transform(F.array_sort(F.collect_list("product_id")), lambda p: p.cast("string")), " ")
+    predicted = chosen.groupBy("order_id").agg(ids.alias("products"), F.count("*").alias("n_predicted"),
+                                               F.count_if(F.col("reordered") == 1).alias("n_hit"))
+    none = F.lit(0).cast("long")
+    judged = cut_lineage(orders.join(predicted, "order_id", "left").select(
+        "order_id", F.coalesce("products", F.lit("None")).alias("products"),
+        F.coalesce("n_predicted", none).alias("n_predicted"), F.col("n_true").cast("long").alias("n_true"),
+        F.coalesce("n_hit", none).alias("n_hit")))
+    judged = judged.withColumn("f1", F.coalesce(safe_ratio(2 * F.col("n_hit"), F.col("n_predicted") + F.col("n_true")), F.lit(1.0)))
+    over_all = judged.agg(F.avg("f1").alias("mean_f1"),
+                          safe_ratio(2 * F.sum("n_hit"), F.sum("n_predicted") + F.sum("n_true")).alias("pooled_f1"))
+    return judged.select("*", over_all.select("mean_f1").scalar().alias("mean_f1"),
+                         over_all.select("pooled_f1").scalar().alias("pooled_f1"))
+
+
 def select_by_threshold(cand: DataFrame, score: str = DEFAULT_SCORE,
                         threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Candidates scoring strictly above the threshold (null scores never kept)."""
@@ -163,7 +186,7 @@ def write_submission(df: DataFrame, path: str) -> None:
 # ---- entry points over a folder of raw tables ------------------------------
 
 def _train_candidates(spark, folder):
-    return candidate_features(open_shop(spark, folder)).where(F.col("eval_set") == "train")
+    return candidate_table(open_shop(spark, folder)).where(F.col("eval_set") == "train")
 
 
 def confusion_matrix_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +206,7 @@ def threshold_sweep_from(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_by_threshold_from(spark: SparkSession, folder: str) -> DataFrame:
-    return select_by_threshold(candidate_features(open_shop(spark, folder)))
+    return select_by_threshold(candidate_table(open_shop(spark, folder)))
 
 
 def select_by_count_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +217,7 @@ def select_by_count_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def predicted_baskets_from(spark: SparkSession, folder: str) -> DataFrame:
     shop = open_shop(spark, folder)
-    selected = select_by_threshold(candidate_features(shop)).where(F.col("eval_set") == "test")
+    selected = select_by_threshold(candidate_table(shop)).where(F.col("eval_set") == "test")
     return baskets(shop.orders_of("test"), selected)
 
 

@@ -162,8 +162,8 @@ def candidate_features(shop: ShopData, vectors: DataFrame | None = None) -> Data
     partitioning.
     """
     history = by_user(order_history(shop))
-    pairs = _pair_aggregate(history)
-    prods = checked_broadcast(product_features_from_pairs(pairs), persist=True)
+    pairs = shop.stored("user_product_pairs", lambda: _pair_aggregate(history))
+    prods = checked_broadcast(shop.stored("product_features", lambda: product_features_from_pairs(pairs)))
     users = user_features(shop.orders, history)
     stored = vectors is None
     vectors = checked_broadcast(vector_columns(shop.product_vectors if stored else vectors),
@@ -192,13 +192,18 @@ def candidate_features(shop: ShopData, vectors: DataFrame | None = None) -> Data
     return cand
 
 
+def candidate_table(shop: ShopData) -> DataFrame:
+    """``candidate_features`` with the stored product vectors, built once for all jobs on the shop's files."""
+    return shop.stored("candidate_features", lambda: candidate_features(shop))
+
+
 def write_candidate_feature_table(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Build the labelled candidate table and write it partitioned by eval_set.
 
     The write replaces any earlier (or partial) output, so a rerun after a
     stop leaves exactly one copy.
     """
-    cand = candidate_features(open_shop(spark, input_dir))
+    cand = candidate_table(open_shop(spark, input_dir))
     (cand.write.mode("overwrite").partitionBy("eval_set")
      .parquet(f"{output_dir.rstrip('/')}/candidate_features"))
     return spark.read.parquet(f"{output_dir.rstrip('/')}/candidate_features").select(*CANDIDATE_COLUMNS)
@@ -278,11 +283,11 @@ def reorder_count_target_from(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candidate_feature_table_from(spark: SparkSession, folder: str) -> DataFrame:
-    return candidate_features(open_shop(spark, folder))
+    return candidate_table(open_shop(spark, folder))
 
 
 def feature_column_profile_from(spark: SparkSession, folder: str) -> DataFrame:
-    return feature_column_profile(candidate_features(open_shop(spark, folder)))
+    return feature_column_profile(candidate_table(open_shop(spark, folder)))
 
 
 def product_vector_lookup_from(spark: SparkSession, folder: str) -> DataFrame:

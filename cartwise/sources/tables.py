@@ -29,12 +29,14 @@ unlike ``product_id``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwise.session import checkpoint_dir, work_dir
 from cartwise.sources import schemas as S
 
 # Rule names written next to quarantined rows.
@@ -106,32 +108,19 @@ def _local_line_checks():
             (F.col("add_to_cart_order") < 1, RULE_CART_POSITION)]
 
 
-def _local_line_rule() -> F.Column:
-    return _first_rule(_local_line_checks())
-
-
 def _line_versions(raw_lines: DataFrame) -> DataFrame:
     distinct = _distinct_with_copies(raw_lines, S.LINE_COLUMNS, cluster_on=["order_id"])
     versions = F.count(F.lit(1)).over(Window.partitionBy("order_id", "product_id"))
     return distinct.withColumn("_versions", versions)
 
 
-def kept_lines_with_orders(raw_lines: DataFrame, orders_of_set: DataFrame) -> DataFrame:
-    """Kept lines joined to their (kept, same eval_set) order's columns."""
-    lines = (_line_versions(raw_lines)
-             .where(_local_line_rule().isNull() & (F.col("_versions") == 1))
-             .select(*S.LINE_COLUMNS))
-    return lines.join(orders_of_set, "order_id", "inner")
-
-
 def flag_lines(raw_lines: DataFrame, orders_of_set: DataFrame) -> DataFrame:
-    """Distinct lines with ``_copies`` and ``_rule`` (null = kept)."""
-    known = orders_of_set.select("order_id", F.lit(True).alias("_known"))
-    joined = _line_versions(raw_lines).join(known, "order_id", "left")
+    """Distinct lines with their order's columns, ``_copies`` and ``_rule`` (null = kept)."""
+    joined = _line_versions(raw_lines).join(orders_of_set, "order_id", "left")
     rule = _first_rule(_local_line_checks() + [
-        (F.col("_known").isNull(), RULE_UNKNOWN_ORDER),
+        (F.col("user_id").isNull(), RULE_UNKNOWN_ORDER),
         (F.col("_versions") > 1, RULE_LINE_CONFLICT)])
-    return joined.withColumn("_rule", rule).drop("_known", "_versions")
+    return joined.withColumn("_rule", rule).drop("_versions")
 
 
 def flag_plain(raw: DataFrame) -> DataFrame:
@@ -152,37 +141,62 @@ def flag_vectors(raw: DataFrame) -> DataFrame:
 
 @dataclass
 class ShopData:
-    """Cleaned tables of one folder; every attribute is a lazy DataFrame plan.
+    """Cleaned tables of one set of raw tables; every attribute is a DataFrame.
 
-    Nothing is kept between jobs, so each job reads the files that are there
-    when it starts.  Jobs that run often should read the tables that
-    ``load_validated_dataset`` has cleaned once, through ``open_clean``.
+    With ``keep``, cleaned and derived tables are written to the cluster's shared
+    checkpoint folder when a job first needs them, and read from there afterwards.
     """
 
     spark: SparkSession
     raw: dict
+    keep: bool = False
+    _kept: dict = field(default_factory=dict)
+
+    def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """``build()``, computed once for all jobs on these raw tables if they are kept."""
+        if not self.keep or not checkpoint_dir(self.spark):
+            return build()
+        if name not in self._kept:
+            table, path = build(), f"{work_dir(self.spark, name)}/{name}.parquet"
+            table.write.parquet(path)
+            self._kept[name] = self.spark.read.schema(table.schema).parquet(path)
+        return self._kept[name]
+
+    @cached_property
+    def flagged_orders(self) -> DataFrame:
+        return self.stored("shop_orders", lambda: flag_orders(self.raw["shop_orders"]))
 
     @cached_property
     def orders(self) -> DataFrame:
-        """Kept orders of every eval_set, hash-partitioned on order_id."""
-        return (flag_orders(self.raw["shop_orders"])
-                          .where(F.col("_rule").isNull())
-                          .select(*S.ORDER_COLUMNS))
+        """Kept orders of every eval_set."""
+        return self.flagged_orders.where(F.col("_rule").isNull()).select(*S.ORDER_COLUMNS)
 
     def orders_of(self, eval_set: str) -> DataFrame:
         return self.orders.where(F.col("eval_set") == eval_set)
 
+    @cached_property
+    def flagged_prior(self) -> DataFrame:
+        return self.stored("prior_lines", lambda: flag_lines(self.raw["prior_lines"], self.orders_of("prior")))
+
+    @cached_property
+    def flagged_train(self) -> DataFrame:
+        return self.stored("train_lines", lambda: flag_lines(self.raw["train_lines"], self.orders_of("train")))
+
+    @property
+    def timed_history(self) -> DataFrame:
+        """Kept prior lines with all columns of their order."""
+        return self.flagged_prior.where(F.col("_rule").isNull() & F.col("user_id").isNotNull()).drop("_copies", "_rule")
+
     @cached_property
     def history(self) -> DataFrame:
-        """Kept prior lines with their order's columns (the feature input)."""
-        orders = self.orders_of("prior").drop("placed_at")
-        return kept_lines_with_orders(self.raw["prior_lines"], orders)
+        """Kept prior lines with their order's columns but placed_at (the feature input)."""
+        return self.timed_history.drop("placed_at")
 
     @cached_property
     def train_history(self) -> DataFrame:
         """Kept train lines with their order's columns."""
-        orders = self.orders_of("train").drop("placed_at")
-        return kept_lines_with_orders(self.raw["train_lines"], orders)
+        return (self.flagged_train.where(F.col("_rule").isNull() & F.col("user_id").isNotNull())
+                .drop("_copies", "_rule", "placed_at"))
 
     @property
     def prior_lines(self) -> DataFrame:
@@ -210,12 +224,11 @@ class ShopData:
 
     def flagged(self) -> dict[str, DataFrame]:
         """Every raw table as distinct rows with ``_copies`` and ``_rule``."""
+        lines = [*S.LINE_COLUMNS, "_copies", "_rule"]
         return {
-            "shop_orders": flag_orders(self.raw["shop_orders"]),
-            "prior_lines": flag_lines(self.raw["prior_lines"],
-                                      self.orders_of("prior").select("order_id")),
-            "train_lines": flag_lines(self.raw["train_lines"],
-                                      self.orders_of("train").select("order_id")),
+            "shop_orders": self.flagged_orders,
+            "prior_lines": self.flagged_prior.select(*lines),
+            "train_lines": self.flagged_train.select(*lines),
             "products": flag_plain(self.raw["products"]),
             "aisles": flag_plain(self.raw["aisles"]),
             "departments": flag_plain(self.raw["departments"]),
@@ -236,16 +249,15 @@ class CleanShopData(ShopData):
         return self.raw["shop_orders"].select(*S.ORDER_COLUMNS)
 
     def _lines(self, name: str, eval_set: str) -> DataFrame:
-        orders = self.orders_of(eval_set).drop("placed_at")
-        return self.raw[name].select(*S.LINE_COLUMNS).join(orders, "order_id")
+        return self.raw[name].select(*S.LINE_COLUMNS).join(self.orders_of(eval_set), "order_id")
 
-    @cached_property
-    def history(self) -> DataFrame:
+    @property
+    def timed_history(self) -> DataFrame:
         return self._lines("prior_lines", "prior")
 
     @cached_property
     def train_history(self) -> DataFrame:
-        return self._lines("train_lines", "train")
+        return self._lines("train_lines", "train").drop("placed_at")
 
     @cached_property
     def products(self) -> DataFrame:
@@ -273,11 +285,6 @@ def open_clean(spark: SparkSession, clean_dir: str) -> ShopData:
     return CleanShopData(spark, clean_dir)
 
 
-def open_shop(spark: SparkSession, folder: str) -> ShopData:
-    """Cleaned tables of ``folder``, read anew at each call."""
-    return ShopData(spark, read_raw(spark, folder))
-
-
 def delivered_files(spark: SparkSession, folder: str) -> tuple:
     """Name, size and change time of every raw file, which tell whether a fitted model is current."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
@@ -291,6 +298,18 @@ def delivered_files(spark: SparkSession, folder: str) -> tuple:
     return tuple(sorted(found))
 
 
+# Opened shops of this session by their files, so that jobs share what is stored.
+_SHOPS: dict = {}
+
+
+def open_shop(spark: SparkSession, folder: str) -> ShopData:
+    """Cleaned tables of ``folder``; new or changed files are seen, and cleaned, at the next call."""
+    key = (spark.sparkContext.applicationId, delivered_files(spark, folder))
+    if key not in _SHOPS:
+        _SHOPS[key] = ShopData(spark, read_raw(spark, folder), keep=True)
+    return _SHOPS[key]
+
+
 # DuckDB SQL for the cleaned tables, shared by the reference SQL of every job.
 # It defines clean_orders, clean_prior, clean_train, clean_products,
 # clean_aisles, clean_departments, clean_vectors, history and train_history.
