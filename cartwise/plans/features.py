@@ -68,16 +68,18 @@ def user_product_features(history: DataFrame) -> DataFrame:
 
 def product_features_from_pairs(pairs: DataFrame) -> DataFrame:
     """Product aggregates from per-pair counts (lines per pair = orders per pair)."""
-    agg = pairs.groupBy("product_id").agg(
-        F.sum("up_orders").alias("prod_orders"),
-        F.sum("_up_reordered").alias("_r"),
-        F.count(F.lit(1)).alias("_b1"),
-        F.count_if(F.col("up_orders") >= 2).alias("_b2"))
-    return agg.select(
-        "product_id", F.col("prod_orders").cast("long").alias("prod_orders"),
-        safe_ratio("_b2", "_b1").alias("prod_reorder_probability"),
-        (F.lit(1.0) + safe_ratio("_r", "_b1")).alias("prod_reorder_times"),
-        safe_ratio("_r", "prod_orders").alias("prod_reorder_ratio"))
+    return product_ratios(pairs.groupBy("product_id").agg(
+        F.sum("up_orders").alias("lines"), F.sum("_up_reordered").alias("reorders"),
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("up_orders") >= 2).alias("repeat_buyers")))
+
+
+def product_ratios(counts: DataFrame) -> DataFrame:
+    """Product features from each product's lines, reorders, buyers and repeat buyers."""
+    return counts.select(
+        "product_id", F.col("lines").cast("long").alias("prod_orders"),
+        safe_ratio("repeat_buyers", "buyers").alias("prod_reorder_probability"),
+        (F.lit(1.0) + safe_ratio("reorders", "buyers")).alias("prod_reorder_times"),
+        safe_ratio("reorders", "lines").alias("prod_reorder_ratio"))
 
 
 def product_features(history: DataFrame) -> DataFrame:

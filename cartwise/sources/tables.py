@@ -108,6 +108,11 @@ def _local_line_checks():
             (F.col("add_to_cart_order") < 1, RULE_CART_POSITION)]
 
 
+def local_line_rule() -> F.Column:
+    """The rule that a line breaks by its own values, or null."""
+    return _first_rule(_local_line_checks())
+
+
 def _line_versions(raw_lines: DataFrame) -> DataFrame:
     distinct = _distinct_with_copies(raw_lines, S.LINE_COLUMNS, cluster_on=["order_id"])
     versions = F.count(F.lit(1)).over(Window.partitionBy("order_id", "product_id"))

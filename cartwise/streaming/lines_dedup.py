@@ -1,85 +1,72 @@
 """Exactly-once ingestion of streamed prior order lines.
 
-In arrival order (batch, file, row position): a row equal to one already
-seen is dropped; a row breaking a prior_lines rule is quarantined with its
-rule; a row whose (order_id, product_id) matches an earlier, different row
-is quarantined while the earlier row stays.  Each batch reads only the
-earlier batches' rows of its own keys, and writes its kept, quarantined and
-landed rows into folders named by batch id, so a replay replaces them.
+In arrival order (file, then row): a row equal to one already seen is dropped; a
+row that breaks a prior_lines rule is quarantined with its rule; of the others the
+first with an (order_id, product_id) is kept, and later, different ones are
+quarantined.  What has been seen of a customer's orders is the state of that customer,
+so a batch looks at its own customers only, however much has arrived before.
+
+Each batch writes its rows into a folder named by its id, so a replay replaces them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.session import work_dir
 from cartwise.sources.schemas import LINE_COLUMNS, LINES
-from cartwise.sources.tables import (RULE_LINE_CONFLICT, RULE_UNKNOWN_ORDER, _local_line_checks,
-                                     _first_rule, open_shop)
-from cartwise.streaming.sources import exists, run_until_caught_up, stream_table, write_batch
+from cartwise.sources.tables import RULE_LINE_CONFLICT, RULE_UNKNOWN_ORDER, local_line_rule, open_shop
+from cartwise.streaming.sources import run_until_caught_up, stream_table, with_state, write_batch
 
-KEY = ["order_id", "product_id"]
+KEPT = "kept"
+CLASSIFIED = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LINES.fields) + ", rule string"
+SEEN = "rows array<string>, kept array<string>"
 
 
-def classify_batch(batch: DataFrame, earlier: DataFrame | None, orders: DataFrame,
-                   batch_id: int) -> DataFrame:
-    """Rows of one batch with ``_status`` (kept, dropped, quarantined) and ``_rule``."""
-    arrivals = batch.select(*LINE_COLUMNS, F.lit(batch_id).cast("long").alias("_batch"),
-                            "_arrival_file", "_arrival_row")
-    keys = arrivals.select(*KEY).distinct()
-    past = None
-    if earlier is not None:
-        past = earlier.join(keys, KEY, "left_semi").select(*LINE_COLUMNS, "_batch",
-                                                           "_arrival_file", "_arrival_row")
-    both = arrivals if past is None else arrivals.unionByName(past)
-    order = ["_batch", "_arrival_file", "_arrival_row"]
-    # First arrival of each distinct row, then each key's first distinct row.
-    row_first = Window.partitionBy(*LINE_COLUMNS).orderBy(*order)
-    key_first = Window.partitionBy(*KEY).orderBy(*order)
-    ranked = (both.withColumn("_copy", F.row_number().over(row_first))
-              .withColumn("_first_batch", F.first("_batch").over(key_first))
-              .withColumn("_first_file", F.first("_arrival_file").over(key_first))
-              .withColumn("_first_row", F.first("_arrival_row").over(key_first)))
-    known = orders.select("order_id", F.lit(True).alias("_known"))
-    mine = ranked.where(F.col("_batch") == batch_id).join(known, "order_id", "left")
-    is_first_version = F.col("_first_batch").isNull() | (
-        (F.col("_first_batch") == F.col("_batch")) & (F.col("_first_file") == F.col("_arrival_file"))
-        & (F.col("_first_row") == F.col("_arrival_row")))
-    # A later distinct row of the same key counts as first only if its own
-    # first copy is the key's first arrival.
-    rule = _first_rule(_local_line_checks() + [(F.col("_known").isNull(), RULE_UNKNOWN_ORDER),
-                                                (~is_first_version, RULE_LINE_CONFLICT)])
-    status = (F.when(F.col("_copy") > 1, "dropped").when(rule.isNotNull(), "quarantined")
-              .otherwise("kept"))
-    return mine.withColumn("_rule", F.when(F.col("_copy") == 1, rule)).withColumn("_status", status)
+def classify_lines(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """One customer's new rows without those seen before; ``rule`` is KEPT or the rule that a row breaks."""
+    seen, kept = map(set, state.get) if state.exists else (set(), set())
+    rows = pd.concat(list(frames)).sort_values(["_arrival_file", "_arrival_row"])
+    chosen, rules = [], []
+    for at, (row, line, rule) in enumerate(zip(rows["row"], rows["line"], rows["rule"])):
+        if row in seen:
+            continue
+        seen.add(row)
+        if rule == KEPT and line in kept:
+            rule = RULE_LINE_CONFLICT
+        elif rule == KEPT:
+            kept.add(line)
+        chosen.append(at)
+        rules.append(rule)
+    state.update((list(seen), list(kept)))
+    yield rows.iloc[chosen][LINE_COLUMNS].assign(rule=rules)
 
 
 def order_lines_dedup_stream(spark: SparkSession, input_dir: str, state_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    orders = open_shop(spark, input_dir).orders_of("prior")
-    landed, kept, quarantine = (f"{state_dir}/landed", f"{state_dir}/kept",
-                                f"{state_dir}/quarantine")
-
-    landed_schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in LINES.fields]
-                              + ["_arrival_file string", "_arrival_row long", "batch_id long"])
+    """All kept lines after everything that is there now; quarantined rows are under ``state_dir``/quarantine."""
+    kept, quarantine = f"{state_dir}/kept", f"{state_dir}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = None
-        if exists(spark, landed):
-            # The schema is declared because a stop can leave the folder without data files.
-            earlier = (spark.read.schema(landed_schema).parquet(landed).where(F.col("batch_id") < batch_id)
-                       .withColumnRenamed("batch_id", "_batch"))
-        rows = classify_batch(batch, earlier, orders, batch_id).persist()
-        write_batch(rows.where(F.col("_status") == "kept").select(*LINE_COLUMNS), kept, batch_id)
-        write_batch(rows.where(F.col("_status") == "quarantined")
-                    .select(*LINE_COLUMNS, F.col("_rule").alias("rule")), quarantine, batch_id)
-        write_batch(batch.select(*LINE_COLUMNS, "_arrival_file", "_arrival_row"), landed, batch_id)
+        rows = batch.persist()
+        write_batch(rows.where(F.col("rule") == KEPT).select(*LINE_COLUMNS), kept, batch_id)
+        write_batch(rows.where(F.col("rule") != KEPT), quarantine, batch_id)
         rows.unpersist()
 
-    lines = stream_table(spark, input_dir, "prior_lines", max_files_per_trigger)
-    run_until_caught_up(lines, handle, f"{state_dir}/checkpoint")
-    return spark.read.parquet(kept).select(*LINE_COLUMNS)
+    orders = open_shop(spark, input_dir).orders_of("prior").select("order_id", "user_id")
+    rule = F.coalesce(local_line_rule(), F.when(F.col("user_id").isNull(), RULE_UNKNOWN_ORDER), F.lit(KEPT))
+    lines = (stream_table(spark, input_dir, "prior_lines", max_files_per_trigger).join(orders, "order_id", "left")
+             .select(*LINE_COLUMNS, "_arrival_file", "_arrival_row", rule.alias("rule"),
+                     F.to_json(F.struct(*LINE_COLUMNS)).alias("row"), F.concat_ws(":", "order_id", "product_id").alias("line"),
+                     # Lines of unknown orders are kept apart by order.
+                     F.coalesce("user_id", "order_id").alias("_owner")))
+    run_until_caught_up(with_state(lines, ["_owner"], classify_lines, CLASSIFIED, SEEN),
+                        handle, f"{state_dir}/checkpoint", "update")
+    return spark.read.schema(LINES).parquet(kept).select(*LINE_COLUMNS)
 
 
 def order_lines_dedup_stream_from(spark: SparkSession, folder: str) -> DataFrame:

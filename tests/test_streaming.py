@@ -10,6 +10,7 @@ from cartwise.sources.tables import open_shop
 from cartwise.streaming import lines_dedup as L
 from cartwise.streaming import product_features_stream as P
 from cartwise.streaming import upsert as U
+from tests.fixtures import PRIOR, make_shop
 from tests.oracle import data_dir
 
 
@@ -37,6 +38,38 @@ def test_product_features_stream_restart(spark, scratch_dir):
     assert as_set(first) == as_set(want) == as_set(again)
 
 
+def test_counts_follow_conflicts_and_repeats_across_batches(spark, scratch_dir):
+    """Lines delivered again, in another version, and with a broken rule, each in a later file."""
+    shop = make_shop(spark)
+    for name, table in shop.raw.items():
+        if name != "prior_lines":
+            table.coalesce(1).write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    late = [[(101, 10, 1, 0), (102, 10, 9, 1)], [(102, 10, 3, 1), (203, 40, 1, 0), (203, 40, 1, 7)], [(201, 10, 2, 0), (999, 10, 1, 0)]]
+    path = f"{scratch_dir}/in/prior_lines.parquet"
+    for batch in [PRIOR, *late]:
+        spark.createDataFrame(batch, S.LINES).coalesce(1).write.mode("append").parquet(path)
+        found = P.product_features_stream(spark, f"{scratch_dir}/in", f"{scratch_dir}/state")
+        want = Fe.product_features(Fe.order_history(open_shop(spark, f"{scratch_dir}/in")))
+        assert as_set(found) == as_set(want)
+
+
+def test_dedup_keeps_the_first_valid_version_however_batches_are_cut(spark, scratch_dir):
+    shop = make_shop(spark)
+    lines = [(101, 10, 0, 0), (101, 10, 1, 0), (101, 10, 2, 0), (101, 10, 1, 0), (101, 10, 0, 0), (999, 1, 1, 0), (102, 7, 1, 1)]
+    want = {(101, 10, 1, 0), (102, 7, 1, 1)}
+    for cut in (1, 3, 7):
+        folder = f"{scratch_dir}/{cut}"
+        for name, table in shop.raw.items():
+            if name != "prior_lines":
+                table.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        for at in range(0, len(lines), cut):
+            spark.createDataFrame(lines[at:at + cut], S.LINES).coalesce(1).write.mode("append").parquet(f"{folder}/prior_lines.parquet")
+            kept = L.order_lines_dedup_stream(spark, folder, f"{folder}/state")
+        assert {tuple(r) for r in kept.collect()} == want
+        bad = spark.read.parquet(f"{folder}/state/quarantine").select("add_to_cart_order", "rule").collect()
+        assert sorted(map(tuple, bad)) == [(0, "bad_add_to_cart_order"), (1, "unknown_order"), (2, "conflicting_line")]
+
+
 def test_dedup_stream_first_wins(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "in")
     split_copy(spark, data_dir("sf0.001"), folder, parts=2)
