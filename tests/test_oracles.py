@@ -4,7 +4,7 @@ import pytest
 
 from cartwise.plans import affinity, approx, embeddings, evaluation, examples, features, profiles
 from cartwise.sources.tables import with_clean_tables
-from cartwise.plans import recommend, reports, sequences
+from cartwise.plans import recommend, reports, sequences, vector_quality
 from cartwise.sources import validation
 from tests.oracle import assert_same, data_dir, duck
 
@@ -36,7 +36,8 @@ CASES = [
     (evaluation, "stratified_split"), (recommend, "interactions"),
     (recommend, "user_item_matrix"), (approx, "frequent_products_approx"),
     (affinity, "products_bought_together"), (affinity, "repurchase_intervals"),
-    (reports, "department_reorder_rates"),
+    (reports, "department_reorder_rates"), (vector_quality, "product_vector_quality"),
+    (recommend, "user_neighbours"), (recommend, "user_based_recommendations"),
 ]
 
 

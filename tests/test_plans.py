@@ -27,9 +27,9 @@ def test_order_report_scans_orders_once(spark):
     assert re.findall(r"Location: .*?/(\w+)\.parquet", plan) == ["shop_orders"]
 
 
-def test_neighbour_search_and_product_pairs_have_no_cartesian(spark):
+def test_neighbour_search_joins_no_users_and_product_pairs_have_no_cartesian(spark):
     shop = open_shop(spark, data_dir("sf0.001"))
-    for df in (Rc.user_neighbours(Rc.interactions(shop.history)), A.products_bought_together(shop.prior_lines)):
-        text = plan(df)
-        assert "Join" in text
-        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    assert "Join" not in plan(Rc.user_neighbours(Rc.interactions(shop.history)))
+    text = plan(A.products_bought_together(shop.prior_lines))
+    assert "Join" in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
