@@ -7,9 +7,10 @@ the main part, a tag costs by how often it stands outside.  One linear scan
 then finds the contiguous stretch with the highest sum.  Menus and other
 elements that are never article text are left out of it, wherever they stand.
 
-Names such as "comments" or "with-sidebar" can mean a side part or the wrapper
-of the whole page.  An element with such a name is scanned on its own, and wins
-over the text around it only if it scores many times higher.
+Where a page labels its main part, nothing outside it is returned.  An element
+named after a side part, such as "comments", is scanned on its own.  As some pages
+wrap all their text in such an element, it can still win, but only where hardly
+any text stands around it, however long it is itself.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from cartwise.llm.columns import table
 
 LABELLED_PAGES = 2000  # about as many are read to learn the weights
-SIDE_SHARE = 0.1  # of its score counts for an element with the name of a side part
+SIDE_SHARE = 0.1  # of its score counts for a form or an element with the name of a side part
+LEAST_STORY = 20  # words around a side part that make sure that it is one
 LEAST_WORTH = 0.1  # words under landmarks that are this rarely in main parts are left out
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -44,6 +46,8 @@ SIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "brea
               "nav", "navbar", "navigation", "newsletter", "notice", "pager", "pagination", "popup", "promo",
               "related", "replies", "search", "share", "sharing", "sidebar", "skip", "social", "sponsor",
               "sponsored", "subscribe", "toolbar", "widget"}
+# "with-sidebar" or "page-widget" name the wrapper of a whole page.
+WRAPPER_WORDS = {"has", "layout", "no", "page", "with", "without", "wrapper"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -57,7 +61,7 @@ class Scope:
         self.outer, self.share = outer, share
         self.depth: int = outer.depth + 1 if outer else 0
         self.shut: bool = not share or outer is not None and outer.shut
-        self.labelled: Scope | None = self if outer is None else None  # scans the main parts in it
+        self.labelled: Scope | None = None  # scans the main parts in it
         self.has_main = False
         self.best = self.total = 0.0
         self.start, self.found = 0, (0, 0)
@@ -81,6 +85,7 @@ class Scope:
 def parts(page: str) -> Iterator[tuple[str, str, bool, Scope]]:
     """(text or "", tag or landmark, inside the labelled main part, scope) in page order."""
     open_: list[tuple[str, str, bool, Scope]] = [("", "page", False, Scope())]
+    names: Counter = Counter()  # of the open elements
     for token in TOKEN.finditer(page):
         text, name = token["text"], token["name"]
         if text is not None:
@@ -92,7 +97,8 @@ def parts(page: str) -> Iterator[tuple[str, str, bool, Scope]]:
                 named = " ".join(next(filter(None, m), "") for m in NAMED.findall(token["rest"])).lower()
                 words = set(re.split(r"[^a-z]+", named)) - {""}
                 inner = name in MAIN
-                side = words & SIDE_WORDS
+                side = {w for one in map(set, map(re.compile(r"[^a-z]+").split, named.split()))
+                        if not one & WRAPPER_WORDS for w in one & SIDE_WORDS}
                 if main:
                     side.discard("header")
                 if name in APART and not (name == "header" and main):
@@ -106,12 +112,15 @@ def parts(page: str) -> Iterator[tuple[str, str, bool, Scope]]:
                         named or name in APART or inner or name in {"div", "section", "body", "form"}):
                     mark = f"{name}.{min(words)}" if words else name if name not in ("div", "section") else landmark
                     open_.append((name, mark, main or inner, scope))
+                    names[name] += 1
                 yield "", name, main or inner, scope
             else:
                 yield "", name, main, scope
-                if any(o[0] == name for o in open_):
-                    while open_.pop()[0] != name:
-                        pass
+                while names[name]:
+                    last = open_.pop()[0]
+                    names[last] -= 1
+                    if last == name:
+                        break
 
 
 def learn_weights(pages: DataFrame) -> dict[str, float]:
@@ -125,7 +134,7 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
         for frame in frames:
             for page in frame["html"]:
                 for text, name, main, scope in parts(page or ""):
-                    if scope.labelled is scope:
+                    if scope.share == 1.0:
                         total["word " + name if text else "tag " + name, main] += len(text.split()) if text else 1
         yield pd.DataFrame([(k, inside, n) for (k, inside), n in total.items()], columns=["name", "inside", "n"])
 
@@ -143,13 +152,15 @@ def best_scope(scopes: set[Scope]) -> Scope:
         while scope.outer and scope.outer not in scopes:
             scope = scope.outer
             scopes.add(scope)
-    winners = {scope: (scope.best, scope) for scope in scopes}
+    # Whether it is a labelled main part, its score, and the scope itself.
+    winners = {scope: (scope.has_main and scope.best > 0, scope.best, scope) for scope in scopes}
     for scope in sorted(scopes, key=lambda s: (-s.depth, s.found)):
         if scope.outer:
-            inner = winners[scope][1]
-            share = 1.0 if inner.has_main and not scope.outer.has_main else scope.share
-            winners[scope.outer] = max(winners[scope.outer], (share * inner.best, inner), key=lambda w: w[0])
-    return next(winners[scope][1] for scope in scopes if not scope.outer)
+            labelled, score, inner = winners[scope]
+            if scope.share < 1.0:
+                labelled, score = False, scope.share * score if scope.outer.best < LEAST_STORY else 0.0
+            winners[scope.outer] = max(winners[scope.outer], (labelled, score, inner), key=lambda w: w[:2])
+    return next(winners[scope][2] for scope in scopes if not scope.outer)
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:

@@ -12,9 +12,11 @@ suffixes are sorted only where it can matter:
 3. The stretches that differ somewhere go to a suffix sort, a mergesort whose
    comparisons find the common prefix of two suffixes by binary search over
    prefix hashes.  Neighbours that seem equal are verified byte by byte.
-4. An anchor with too many stretches for one task, as at the edges of a passage
-   that much of the corpus shares, is split further: each of its strings goes by
-   its own digest to the earliest place of that digest.
+4. At the edges of a passage that much of the corpus shares, very many stretches
+   have one anchor and differ.  Such a group is narrowed first: stretches are
+   halved around the anchor, halves that are equal as a whole are settled as in
+   step 2, and halves whose common core no other has are done.  Only the halves
+   that hold the difference go on, until their groups are small enough to sort.
 
 Texts cross the network compressed.
 """
@@ -22,7 +24,7 @@ Texts cross the network compressed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,7 @@ from cartwise.llm.text_blocks import Block, blocks, mixed
 LENGTH = 100
 ANCHOR = 40
 STRETCHES_IN_BIN = 8_000
-STRETCHES_OF_ANCHOR = 2_000  # that are sorted together; the strings of larger anchors are compared by digest
+STRETCHES_OF_ANCHOR = 2_000  # that are sorted together; larger groups are narrowed first
 ROWS_AT_ONCE = 50_000
 PLACE_BITS = np.uint64((1 << 28) - 1)
 
@@ -91,20 +93,15 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of every stretch that needs sorting; of a hot anchor's stretches, the digest of every string."""
-    kinds = {"anchor": pa.int64(), "start": pa.int64(), "lead": pa.int32(), "bytes": pa.binary(), "string": pa.binary()}
+    """The bytes of every stretch that needs sorting."""
+    kinds = {"anchor": pa.int64(), "hot": pa.bool_(), "start": pa.int64(), "lead": pa.int32(), "bytes": pa.binary()}
     unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         rows, out = [], []
         for k, (packed, wanted) in enumerate(zip(batch.column("packed"), batch.column("wanted"))):
             text = unpack(packed.as_py())
-            for w in wanted.as_py():
-                start, end = w["start"], w["start"] + w["more"] + 1
-                if w["hot"]:
-                    out += [(None, at, None, None, blake2b(text[at:at + LENGTH], digest_size=16).digest())
-                            for at in range(start, end)]
-                else:
-                    out.append((w["anchor"], start, w["lead"], text[start:end + LENGTH - 1], None))
+            out += [(w["anchor"], w["hot"], w["start"], w["lead"], text[w["start"]:w["start"] + w["more"] + LENGTH])
+                    for w in wanted.as_py()]
             rows += [k] * (len(out) - len(rows))
             if len(rows) >= ROWS_AT_ONCE or k == len(batch.column("packed")) - 1:
                 rows = pa.array(rows, pa.int64())
@@ -114,6 +111,43 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows, out = [], []
 
 
+def _narrow(cut: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Large groups of differing stretches as (small groups left to sort, runs of starts that are repeats).
+
+    Starts are counted from the first that can have the anchor, so that halves
+    of different stretches cover the same starts.  The core of a half is
+    what all its strings share; halves with different cores have no equal strings.
+    """
+    part = lambda begin, end: F.unhex(F.md5(F.expr(f"substring(bytes, {begin} - low + 1, {end} - {begin})")))
+    size = 1 << (LENGTH - ANCHOR).bit_length()
+    rows = cut.withColumn("low", F.lit(LENGTH - ANCHOR) - F.col("lead"))
+    small, gone = [], []
+    while True:
+        cells = F.sequence(F.floor(F.col("low") / size), F.floor((F.col("low") + F.length("bytes") - LENGTH) / size))
+        halves = (rows.withColumn("cell", F.explode(cells)).withColumn("cell", F.col("cell") * size)
+                  .withColumn("from", F.greatest("low", "cell"))
+                  .withColumn("to", F.least(F.col("low") + F.length("bytes") - LENGTH, F.col("cell") + size - 1))
+                  .withColumn("core", part(f"(cell + {size - 1})", f"(cell + {LENGTH})"))
+                  .withColumn("whole", F.struct("from", "to", part("from", f"(to + {LENGTH})").alias("digest")))
+                  .withColumn("bytes", F.expr(f"substring(bytes, from - low + 1, to - from + {LENGTH})"))
+                  .withColumn("start", F.col("start") + F.col("from") - F.col("low")))
+        group, place = ["anchor", "cell", "core"], F.struct("id", "version", "start")
+        same, alike = Window.partitionBy(*group, "whole"), Window.partitionBy(*group)
+        halves = saved(halves.select("id", "version", "start", "anchor", "cell", "core", "whole", "bytes", F.col("from").alias("low"),
+                                     (place > F.min(place).over(same)).alias("repeated"),
+                                     (F.min("whole").over(alike) < F.max("whole").over(alike)).alias("mixed")), "halves")
+        gone.append(halves.where("repeated").select("id", "version", "start", (F.length("bytes") - LENGTH).alias("more")))
+        left = halves.where("mixed and not repeated").withColumn("n", F.count("*").over(alike))
+        # Groups of a narrowed anchor are told apart by their core.
+        ready = F.col("n") <= STRETCHES_OF_ANCHOR
+        small.append(left.where(ready).select("id", "version", F.xxhash64(*group).alias("anchor"), "start",
+                                              (F.lit(LENGTH - ANCHOR) - F.col("low")).cast("int").alias("lead"), "bytes"))
+        rows = left.where(~ready).select("id", "version", "start", "anchor", "bytes", "low")
+        if size == 1 or rows.isEmpty():
+            return small, gone
+        size //= 2
+
+
 class Suffixes:
     """Suffixes of one block of bytes, compared in their first ``LENGTH`` bytes."""
 
@@ -251,16 +285,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     wanted = unsure.groupBy(*key).agg(F.collect_list(F.struct("anchor", "start", "lead", "more", "hot")).alias("wanted"))
     match = lambda other: packed["id"].eqNullSafe(other["id"]) & (packed["version"] == other["version"])
     cut = saved(packed.join(wanted, match(wanted)).select(packed["id"], packed["version"], "packed", "wanted")
-                .mapInArrow(_cut, f"id {kind}, version long, anchor long, start long, lead int, bytes binary, string binary"),
-                "cut")
-    sorted_ = (cut.where("string is null").drop("string")
-               .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(unsure.where("not hot").count() // STRETCHES_IN_BIN + 1)))
+                .mapInArrow(_cut, f"id {kind}, version long, anchor long, hot boolean, start long, lead int, bytes binary"), "cut")
+    columns = [*key, "anchor", "start", "lead", "bytes"]
+    small, gone = _narrow(cut.where("hot"))
+    groups = saved(reduce(DataFrame.unionByName, small, cut.where("not hot").select(*columns)), "groups")
+    sorted_ = (groups.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups.count() // STRETCHES_IN_BIN + 1)))
                .applyInArrow(_sort_stretches, f"id {kind}, version long, start long, more int"))
-    strings = cut.where("string is not null").select("string", place.alias("place"))
-    earliest = (strings.groupBy("string").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-                .where("first < last").drop("last"))
-    later = strings.join(earliest, "string").where("place > first").select("place.*", F.lit(0).alias("more"))
-    runs = (found.where("repeated").select(*key, "start", "more").unionByName(sorted_).unionByName(later)
+    runs = (reduce(DataFrame.unionByName, gone, found.where("repeated").select(*key, "start", "more").unionByName(sorted_))
             .groupBy(*key).agg(F.collect_list(F.struct("start", "more")).alias("runs")))
     return (packed.join(runs, match(runs), "left").select(packed["id"], "packed", "runs")
             .mapInArrow(_remove, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -1,6 +1,7 @@
 """Packing, page text and URL rules; all pages and links are made up."""
 
 import os
+import time
 import random
 from collections import Counter, defaultdict
 
@@ -94,8 +95,41 @@ def test_wrappers_named_after_side_parts_keep_the_text(wrapper, tag):
     replies = "<ol id=comments>" + "<li><article class=comment>I agree</article>" * 5 + "</ol>"
     page = wrapper.format(f"<nav>Home</nav><{tag}><header class=entry-header><h1>Title</h1></header><p>{story}</p>"
                           f"<div class=share>Share it</div><p>The end</p></{tag}>{side}{replies}") + "<p>Our site</p>"
+    # Without a labelled main part, nothing tells a header's title and a closing line from the rest of a page.
     title = "" if tag == "div" else "Title\n"
-    assert main_text(page, {"tag p": 0.9}).removesuffix("\nOur site") == f"{title}{story}\nThe end"
+    closing = "\nOur site" if tag == "div" and "<form" not in wrapper else ""
+    want = f"{title}{story}\nThe end{closing}"
+    assert main_text(page, {"tag p": 0.9}) == want
+
+
+STORY = "<h1>Title</h1><p>" + " ".join(["A short story that is told in a few plain words."] * 5) + "</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<main>{}</main><section class='comments-area'>{}</section>", "<main>{}<section class='comments-area'>{}</section></main>",
+    "<div>{}</div><div class='cookie-banner'>{}</div>", "<div class=cookie-banner>{1}</div><div>{0}</div>",
+    "<article>{}</article><div class='terms'>{}</div>", "<div class='page with-comments'>{}<ol id=comments>{}</ol></div>"])
+@pytest.mark.parametrize("times", [1, 100])
+def test_long_side_parts_never_replace_a_short_story(page, times):
+    other = "<p>" + "Something else that many people wrote below. " * 7 * times + "</p>"
+    assert main_text(page.format(STORY, other), {}) == main_text(STORY, {}) != ""
+
+
+def test_time_grows_in_step_with_unclosed_tags():
+    def seconds(n):
+        start = time.perf_counter()
+        main_text("<div class=a>" * n + "word</span></section>" * n, {})
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(16_000) < 12 * seconds(4_000)
+
+
+def test_repeated_pages_and_a_long_one(spark):
+    long_page = f"<article>{'<p>word word</p>' * 60_000}</article>"
+    pages = spark.createDataFrame([(1, long_page), (2, STORY), (2, STORY)], "page_id long, html string")
+    found = sorted((r.row.page_id, len(r.text)) for r in extract_text(pages, {}).collect())
+    assert found == [(1, 60_000 * 10 - 1)] + [(2, len(main_text(STORY, {})))] * 2
 
 
 def test_longest_site_rule_decides(spark):
