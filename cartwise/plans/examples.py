@@ -18,6 +18,7 @@ from cartwise.operators.sampling import DEFAULT_SEED, exact_sample, numbered, st
 from cartwise.operators.sizing import checked_broadcast
 from cartwise.plans.features import CANDIDATES_SQL
 from cartwise.plans.sequences import LINE_KEYS, seeded_order_sql, sample_sql
+from cartwise.session import cut_lineage
 from cartwise.sources.tables import ShopData, open_shop, with_clean_tables
 
 SPLIT_SEED = 12345
@@ -49,13 +50,13 @@ def top_reordered(train_lines: DataFrame, n: int = 100) -> DataFrame:
 def format_examples(examples: DataFrame, top: DataFrame, p: float = 0.8,
                     seed=SPLIT_SEED) -> DataFrame:
     """Keep top labels, split each label 80/20, code labels 1..k, number rows."""
-    top_ids = checked_broadcast(top.select("product_id"), persist=True)
-    kept = examples.join(top_ids, "product_id", "left_semi")
+    top_ids = checked_broadcast(top.select("product_id"))
+    kept = cut_lineage(examples.join(top_ids, "product_id", "left_semi"))
     split = stratified_split(kept, ["product_id"], p, ["order_id", "product_id"], seed,
                              chosen="train", rest="eval")
     codes = (kept.select("product_id").distinct()
              .withColumn("label_code", F.dense_rank().over(Window.orderBy("product_id")).cast("int")))
-    rows = split.join(checked_broadcast(codes, persist=True), "product_id")
+    rows = cut_lineage(split.join(checked_broadcast(codes), "product_id"))
     rows = numbered(rows, ["order_id", "product_id"], seed, strata=["part"], id_col="example_id")
     line = F.concat(F.col("label_code").cast("string"), F.lit(" "),
                     F.col("example_id").cast("string"), F.lit("| "), F.col("bag"))

@@ -309,7 +309,7 @@ def write_shopping_report(spark: SparkSession, input_dir: str, output_dir: str,
     paths = {}
     for name, df in shopping_report(open_shop(spark, input_dir), keyword).items():
         path = f"{output_dir.rstrip('/')}/{name}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path)
         paths[name] = path
     return paths
 

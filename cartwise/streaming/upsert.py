@@ -1,66 +1,116 @@
 """The user feature table maintained by merging monthly batches.
 
-Cleaned orders are split by calendar month (UTC) of ``placed_at``; lines go
-with their order.  Applying month m recomputes the features of the users
-who ordered in m over every month up to m, and merges them into the table:
-those users' rows are replaced (updated, inserted, or removed when no longer
-valid), all other rows are kept.  Each applied month is committed as a new
-table version folder; a version is complete once Spark's commit marker
-exists, so a restart resumes at the first month without one, and
-re-applying a month rewrites the same version.
+Kept is what can be added to: counts, sums and product sets of each user, dealt
+into buckets of users.  A month's orders and lines are counted by user and merged
+into the buckets of these users; only those buckets are written again, so a
+month's cost follows its own size and that of the buckets it touches.  Features are
+ratios of the counts, taken when the table is read.
+
+Each month writes into its own folder and is complete once Spark's commit marker
+stands there.  A restart resumes at the first month without one, and a month
+that is applied again starts from the months before it, so it changes nothing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.plans.features import by_user, user_features
+from cartwise.functions.columns import safe_ratio
+from cartwise.plans.features import TARGET_SETS
 from cartwise.session import work_dir
 from cartwise.sources.tables import open_shop
 from cartwise.streaming.sources import exists
 
-KEY = ["user_id", "order_id"]
+BUCKETS = 64
+COUNTS = ("user_id long, last_order int, period double, gaps long, lines long, reordered long, after_first long, "
+          "products array<long>, targets array<struct<order_id: long, eval_set: string, since: double>>")
+STATE = COUNTS + ", month string, bucket int"
 
 
-def _month(col="placed_at"):
-    return F.date_format(F.col(col), "yyyy-MM")
+def _month() -> F.Column:
+    return F.date_format("placed_at", "yyyy-MM").alias("month")
 
 
 def months(orders: DataFrame) -> list[str]:
     """The calendar months present in the orders (a short list)."""
-    return sorted(r[0] for r in orders.select(_month().alias("m")).distinct().collect())
+    return sorted(r[0] for r in orders.select(_month()).distinct().collect())
+
+
+def counted(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The counts of one batch by user; lines come with their orders."""
+    prior, target = F.col("eval_set") == "prior", F.col("eval_set").isin(*TARGET_SETS)
+    days = F.when(prior, F.col("days_since_prior_order"))
+    by_order = orders.groupBy("user_id").agg(
+        F.max(F.when(prior, F.col("order_number"))).alias("last_order"), F.sum(days).alias("period"), F.count(days).alias("gaps"),
+        F.collect_list(F.when(target, F.struct("order_id", "eval_set", F.col("days_since_prior_order").alias("since")))).alias("targets"))
+    by_line = lines.groupBy("user_id").agg(
+        F.count("*").alias("lines"), F.count_if(F.col("reordered") == 1).alias("reordered"),
+        F.count_if(F.col("order_number") > 1).alias("after_first"), F.collect_set("product_id").alias("products"))
+    return by_order.join(by_line, "user_id", "left")
+
+
+def merged(parts: list[DataFrame]) -> DataFrame:
+    """Counts of several batches as one row per user."""
+    names = [c.split()[0] for c in COUNTS.split(", ")[:7]]
+    rows = reduce(DataFrame.unionByName, [p.select(*names, "products", "targets") for p in parts])
+    return rows.groupBy("user_id").agg(
+        F.max("last_order").alias("last_order"), *[F.sum(c).alias(c) for c in names[2:]],
+        F.array_distinct(F.flatten(F.collect_list("products"))).alias("products"),
+        F.flatten(F.collect_list("targets")).alias("targets"))
 
 
-def apply_month(orders: DataFrame, history: DataFrame, previous: DataFrame | None,
-                month: str) -> DataFrame:
-    """The table after merging ``month`` into ``previous``."""
-    upto = orders.where(_month() <= month)
-    touched = orders.where(_month() == month).select("user_id").distinct()
-    hist = history.join(upto.select("order_id"), "order_id", "left_semi")
-    fresh = user_features(upto.join(touched, "user_id", "left_semi"),
-                          by_user(hist.join(touched, "user_id", "left_semi")))
-    if previous is None:
-        return fresh
-    kept = previous.join(touched, "user_id", "left_anti")
-    return kept.unionByName(fresh)
+def current(spark: SparkSession, table_dir: str, before: str = "9999", buckets: list[int] | None = None) -> DataFrame:
+    """The latest counts of every bucket (or of ``buckets``) from the months before ``before``."""
+    rows = spark.read.schema(STATE).parquet(f"{table_dir}/counts").where(F.col("month") < before)
+    if buckets is not None:
+        rows = rows.where(F.col("bucket").isin(buckets))
+    latest = rows.groupBy("bucket").agg(F.max("month").alias("month")).collect()  # one row per bucket
+    return rows.where(reduce(lambda a, b: a | b, [(F.col("bucket") == r.bucket) & (F.col("month") == r.month) for r in latest], F.lit(False)))
+
+
+def apply_month(spark: SparkSession, table_dir: str, month: str, orders: DataFrame, lines: DataFrame) -> None:
+    """Merge one month's orders and lines into the buckets of their users."""
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int")
+    touched = [r[0] for r in orders.select(bucket).distinct().collect()]
+    parts = [counted(orders, lines)]
+    if exists(spark, f"{table_dir}/counts"):
+        parts.append(current(spark, table_dir, month, touched))
+    (merged(parts).withColumn("bucket", bucket).repartition("bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/counts/month={month}"))
+
+
+def features_of(counts: DataFrame) -> DataFrame:
+    """User features per target order, for users with prior orders and lines."""
+    rows = counts.where("last_order is not null and lines > 0").withColumn("target", F.explode("targets"))
+    return rows.select(
+        "user_id", "target.order_id", "target.eval_set", F.col("last_order").alias("user_orders"),
+        F.coalesce("period", F.lit(0.0)).alias("user_period"), safe_ratio("period", "gaps").alias("user_mean_days_since_prior"),
+        F.col("lines").alias("user_total_products"), safe_ratio("reordered", "after_first").alias("user_reorder_ratio"),
+        F.size("products").cast("long").alias("user_distinct_products"),
+        safe_ratio("lines", "last_order").alias("user_average_basket"), F.col("target.since").alias("time_since_last_order"))
 
 
 def user_features_upsert(spark: SparkSession, input_dir: str, table_dir: str) -> DataFrame:
-    shop = open_shop(spark, input_dir)
-    orders, history = shop.orders, shop.history
-    previous = None
-    for month in months(orders):
-        path = f"{table_dir}/version={month}"
-        if exists(spark, f"{path}/_SUCCESS"):
-            previous = spark.read.parquet(path)
-            continue
-        merged = apply_month(orders, history, previous, month)
-        merged.write.mode("overwrite").parquet(path)
-        previous = spark.read.parquet(path)
-    if previous is None:
-        return user_features(orders, by_user(history)).limit(0)
-    return previous
+    """Apply every month that is not yet in the table under ``table_dir``, and read the table's features."""
+    shop, batches = open_shop(spark, input_dir), f"{table_dir}/batches"
+    for name, table in (("orders", shop.orders), ("lines", shop.timed_history)):
+        if not exists(spark, f"{batches}/{name}/_SUCCESS"):
+            table.withColumn("month", _month()).write.mode("overwrite").partitionBy("month").parquet(f"{batches}/{name}")
+    for month in months(shop.orders):
+        if not exists(spark, f"{table_dir}/counts/month={month}/_SUCCESS"):
+            of_month = [spark.read.schema(f"{ddl(t)}, month string").parquet(f"{batches}/{name}").where(F.col("month") == month)
+                        for name, t in (("orders", shop.orders), ("lines", shop.timed_history))]
+            apply_month(spark, table_dir, month, *of_month)
+    if not exists(spark, f"{table_dir}/counts"):
+        return features_of(spark.createDataFrame([], COUNTS))
+    return features_of(current(spark, table_dir))
+
+
+def ddl(table: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.schema.fields)
 
 
 def user_features_upsert_from(spark: SparkSession, folder: str) -> DataFrame:

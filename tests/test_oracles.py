@@ -15,7 +15,7 @@ CASES = [
     (features, "product_features"), (features, "user_order_features"),
     (features, "user_basket_features"), (features, "user_features"),
     (features, "user_product_features"), (features, "reorder_count_target"),
-    (features, "candidate_feature_table"), (features, "product_vector_lookup"),
+    (features, "candidate_feature_table"), (features, "product_vector_lookup"), (features, "feature_column_profile"),
     (reports, "orders_by_hour"), (reports, "orders_by_weekday"), (reports, "orders_by_gap"),
     (reports, "orders_by_number"), (reports, "orders_per_user"), (reports, "basket_sizes"),
     (reports, "bestsellers"), (reports, "reorder_share"), (reports, "most_reordered"),

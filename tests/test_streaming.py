@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwise.plans import features as Fe
@@ -82,12 +83,37 @@ def test_dedup_stream_first_wins(spark, scratch_dir):
     assert again.count() == n
 
 
-def test_upsert_matches_batch(spark, scratch_dir):
-    folder = data_dir("sf0.001")
-    table = os.path.join(scratch_dir, "table")
+def test_upsert_matches_batch(spark, scratch_dir, monkeypatch):
+    """Also after a stop in the third month, and when a month is applied again."""
+    folder, table = data_dir("sf0.001"), f"{scratch_dir}/table"
+    apply, applied = U.apply_month, []
+
+    def stopping(spark, table_dir, month, *batch):
+        applied.append(month)
+        if len(applied) == 3:
+            os.makedirs(f"{table_dir}/counts/month={month}/_temporary")
+            raise KeyboardInterrupt
+        apply(spark, table_dir, month, *batch)
+
+    monkeypatch.setattr(U, "apply_month", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        U.user_features_upsert(spark, folder, table)
     got = U.user_features_upsert(spark, folder, table)
+    assert applied[2] == applied[3] and len(set(applied)) == len(applied) - 1
     shop = open_shop(spark, folder)
     want = Fe.user_features(shop.orders, Fe.order_history(shop))
-    assert as_set(got) == as_set(want.select(*got.columns))
-    again = U.user_features_upsert(spark, folder, table)
-    assert as_set(again) == as_set(got)
+    got = as_set(got)
+    assert got == as_set(want)
+    month = U._month()
+    orders, lines = (t.withColumn("month", month) for t in (shop.orders, shop.timed_history))
+    apply(spark, table, applied[-1], orders.where(F.col("month") == applied[-1]), lines.where(F.col("month") == applied[-1]))
+    assert as_set(U.features_of(U.current(spark, table))) == got
+
+
+def test_a_small_month_rewrites_few_buckets(spark, scratch_dir):
+    shop = make_shop(spark)
+    for month, users in (("2026-01", [1, 2, 3, 4]), ("2026-02", [2])):
+        mine = F.col("user_id").isin(users)
+        U.apply_month(spark, scratch_dir, month, shop.orders.where(mine), shop.timed_history.where(mine))
+    buckets = [len([d for d in os.listdir(f"{scratch_dir}/counts/month={m}") if d.startswith("bucket=")]) for m in ("2026-01", "2026-02")]
+    assert buckets == [4, 1]
