@@ -22,12 +22,11 @@ from cartwise.functions.columns import safe_ratio
 from cartwise.plans.features import TARGET_SETS
 from cartwise.session import work_dir
 from cartwise.sources.tables import open_shop
-from cartwise.streaming.sources import exists
+from cartwise.streaming.sources import exists, folders
 
-BUCKETS = 64
+BUCKETS = 16  # enough for some million users; larger tables want more
 COUNTS = ("user_id long, last_order int, period double, gaps long, lines long, reordered long, after_first long, "
           "products array<long>, targets array<struct<order_id: long, eval_set: string, since: double>>")
-STATE = COUNTS + ", month string, bucket int"
 
 
 def _month() -> F.Column:
@@ -62,23 +61,22 @@ def merged(parts: list[DataFrame]) -> DataFrame:
         F.flatten(F.collect_list("targets")).alias("targets"))
 
 
-def current(spark: SparkSession, table_dir: str, before: str = "9999", buckets: list[int] | None = None) -> DataFrame:
+def current(spark: SparkSession, table_dir: str, before: str = "9999", buckets: set[int] | None = None) -> DataFrame:
     """The latest counts of every bucket (or of ``buckets``) from the months before ``before``."""
-    rows = spark.read.schema(STATE).parquet(f"{table_dir}/counts").where(F.col("month") < before)
-    if buckets is not None:
-        rows = rows.where(F.col("bucket").isin(buckets))
-    latest = rows.groupBy("bucket").agg(F.max("month").alias("month")).collect()  # one row per bucket
-    return rows.where(reduce(lambda a, b: a | b, [(F.col("bucket") == r.bucket) & (F.col("month") == r.month) for r in latest], F.lit(False)))
-
-
-def apply_month(spark: SparkSession, table_dir: str, month: str, orders: DataFrame, lines: DataFrame) -> None:
-    """Merge one month's orders and lines into the buckets of their users."""
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int")
-    touched = [r[0] for r in orders.select(bucket).distinct().collect()]
-    parts = [counted(orders, lines)]
-    if exists(spark, f"{table_dir}/counts"):
-        parts.append(current(spark, table_dir, month, touched))
-    (merged(parts).withColumn("bucket", bucket).repartition("bucket")
+    latest = {}
+    for path in folders(spark, f"{table_dir}/counts/month=*/bucket=*"):
+        month, bucket = (name.split("=")[1] for name in path.rstrip("/").split("/")[-2:])
+        if month < before and (buckets is None or int(bucket) in buckets):
+            latest[bucket] = path
+    return spark.read.schema(COUNTS).parquet(*latest.values()) if latest else spark.createDataFrame([], COUNTS)
+
+
+def apply_month(spark: SparkSession, table_dir: str, month: str, orders: DataFrame, lines: DataFrame,
+                buckets: int = BUCKETS) -> None:
+    """Merge one month's orders and lines into the buckets of their users.  A table keeps its number of buckets."""
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+    touched = {r[0] for r in orders.select(bucket).distinct().collect()}
+    (merged([counted(orders, lines), current(spark, table_dir, month, touched)]).withColumn("bucket", bucket).repartition("bucket")
      .write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/counts/month={month}"))
 
 
@@ -93,7 +91,7 @@ def features_of(counts: DataFrame) -> DataFrame:
         safe_ratio("lines", "last_order").alias("user_average_basket"), F.col("target.since").alias("time_since_last_order"))
 
 
-def user_features_upsert(spark: SparkSession, input_dir: str, table_dir: str) -> DataFrame:
+def user_features_upsert(spark: SparkSession, input_dir: str, table_dir: str, buckets: int = BUCKETS) -> DataFrame:
     """Apply every month that is not yet in the table under ``table_dir``, and read the table's features."""
     shop, batches = open_shop(spark, input_dir), f"{table_dir}/batches"
     for name, table in (("orders", shop.orders), ("lines", shop.timed_history)):
@@ -103,9 +101,7 @@ def user_features_upsert(spark: SparkSession, input_dir: str, table_dir: str) ->
         if not exists(spark, f"{table_dir}/counts/month={month}/_SUCCESS"):
             of_month = [spark.read.schema(f"{ddl(t)}, month string").parquet(f"{batches}/{name}").where(F.col("month") == month)
                         for name, t in (("orders", shop.orders), ("lines", shop.timed_history))]
-            apply_month(spark, table_dir, month, *of_month)
-    if not exists(spark, f"{table_dir}/counts"):
-        return features_of(spark.createDataFrame([], COUNTS))
+            apply_month(spark, table_dir, month, *of_month, buckets)
     return features_of(current(spark, table_dir))
 
 

@@ -114,6 +114,6 @@ def test_a_small_month_rewrites_few_buckets(spark, scratch_dir):
     shop = make_shop(spark)
     for month, users in (("2026-01", [1, 2, 3, 4]), ("2026-02", [2])):
         mine = F.col("user_id").isin(users)
-        U.apply_month(spark, scratch_dir, month, shop.orders.where(mine), shop.timed_history.where(mine))
+        U.apply_month(spark, scratch_dir, month, shop.orders.where(mine), shop.timed_history.where(mine), 64)
     buckets = [len([d for d in os.listdir(f"{scratch_dir}/counts/month={m}") if d.startswith("bucket=")]) for m in ("2026-01", "2026-02")]
     assert buckets == [4, 1]
