@@ -6,7 +6,8 @@ bank accounts, ranges for addresses), and words which raise the score when
 they stand near the span.  Spans with a score of at least ``MIN_SCORE`` stay.
 Emails, addresses, cards and international phone numbers that pass their
 check reach it without context; bank accounts do by their checksum; local phone
-and identity numbers look like any other number and need a context word.
+and identity numbers look like any other number and need a context word.  So do keys and
+passwords to a machine: long runs of letters and digits that nobody would read.
 
 The expressions are written so that a regular expression engine passes over
 each text once: a match can only start where a run of its characters starts.
@@ -30,13 +31,14 @@ OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 @dataclass(frozen=True)
 class Kind:
-    """``hint`` is a cheap expression that every text with a match satisfies."""
+    """Every text with a match contains ``hint``, or matches the cheap expression ``digits``."""
     name: str
     pattern: str
     valid: Callable[[Column], Column]
     score: float
     context: str
     hint: str
+    digits: str = r"[0-9][ -]?[0-9]"
 
 
 def digits(text: Column) -> Column:
@@ -71,6 +73,9 @@ KINDS = (
          lambda t: F.lit(True), 0.4, "phone|tel|call|mobile|fax|telefon", ""),
     Kind("identity_number", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda t: ~t.rlike("^(?:000|666|9)|-00-|-0000$"), 0.4, "ssn|social security", ""),
+    Kind("secret", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+",
+         lambda t: t.rlike("[0-9]") & t.rlike("[A-Za-z]"), 0.4,
+         "token|secret|password|passwd|credentials?|bearer|(?:api|access|private|secret)[ _-]?key", "", "[0-9]"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -99,7 +104,7 @@ def spans_of(kind: Kind, text: Column) -> Column:
         lambda s: F.struct(F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
                            (F.lit(kind.score) + F.when(s["near"].rlike(near), CONTEXT_BONUS)
                             .otherwise(0.0)).alias("score")))
-    possible = text.contains(kind.hint) if kind.hint else text.rlike(r"[0-9][ -]?[0-9]")
+    possible = text.contains(kind.hint) if kind.hint else text.rlike(kind.digits)
     return F.when(possible, F.filter(scored, lambda s: s["score"] >= MIN_SCORE)).otherwise(
         F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>"))
 
@@ -115,7 +120,7 @@ def personal_spans(text: Column) -> Column:
 
 
 def personal_data_from(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: counts of each basic kind, a digest of those spans, and all spans."""
+    """Per document: counts of each basic kind, a digest of those spans, all spans, and their number."""
     found = (table(spark, folder, "documents")
              .select("doc_id", personal_spans(F.col("text")).alias("found")))
 
@@ -128,4 +133,5 @@ def personal_data_from(spark: SparkSession, folder: str) -> DataFrame:
 
     base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.select("doc_id", *[count(k) for k in BASE_KINDS],
-                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+                        F.size("found").cast("long").alias("n_spans"))

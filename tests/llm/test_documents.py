@@ -169,6 +169,14 @@ def test_personal_data_needs_its_check_or_context(spark):
     assert spans[1].s == []
 
 
+def test_secrets_need_a_word_that_names_them(spark):
+    key = "a1b2c3d4e5f6g7h8i9j0k1"        # made up for the test
+    texts = [f'api_key = "{key}"', f"my password: {key}.", f"see commit {key}", "token " + "a" * 30, f"token {key[:19]}", f"tokens {key}"]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", personal_spans(F.col("t")).alias("s"))
+    assert {r.i: [texts[r.i][s.start:s.end] for s in r.s] for r in found.collect()} == {
+        0: [key], 1: [key], 2: [], 3: [], 4: [], 5: []}
+
+
 @pytest.mark.parametrize("operator", [
     judge_documents, drop_repeated_lines, drop_near_copies,
     lambda d: remove_repeats(d.select(F.col("doc_id").alias("id"), "text")),
