@@ -3,7 +3,7 @@
 Each rule measures one fault of a text.  The failures of every rule are then
 counted by host.  A host with few documents says little about itself, so its
 failure rate is shrunk towards the rates of all hosts by a beta prior whose
-two parameters are fitted to those rates.  A host whose shrunk rate for some
+two parameters are fitted to those rates, less what they differ by chance.  A host whose shrunk rate for some
 rule passes ``HOST_LIMIT`` loses all its documents.
 """
 
@@ -27,6 +27,7 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 HOST_LIMIT = 0.5
 BROADCAST_HOSTS = 100_000
+MOST_WEIGHT = 1000.0  # documents that the prior weighs where hosts differ by chance alone
 
 # The share of a text's words, in percent, that a rule allows.
 MOST_REPEATED = 30
@@ -90,18 +91,28 @@ def measured(docs: DataFrame) -> DataFrame:
                                 + ", ".join(f"{m} long" for m in MEASURES))
 
 
+def prior_weight(mean: float, spread: float, chance: float) -> float:
+    """How many documents the prior of a host's failure rate weighs, by the moments of a beta-binomial.
+
+    Rates of hosts differ by chance alone: by ``mean * (1 - mean) / n`` where a host has ``n``
+    documents.  ``chance`` is the mean of ``1 / n``; only the spread beyond it tells hosts apart.
+    """
+    even = mean * (1 - mean)
+    real = spread / even - chance if even > 0 else 0.0
+    return min(MOST_WEIGHT, max(1.0, (1 - chance) / real - 1)) if real > 0 else MOST_WEIGHT
+
+
 def host_verdicts(failures: DataFrame) -> DataFrame:
     """(host, rejected) from rows of a host and one 0/1 column for each rule."""
     names = [c for c in failures.columns if c != "host"]
     hosts = saved(failures.where("host is not null").groupBy("host")
                   .agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in names]), "hosts")
-    over = hosts.agg(*[f(F.col(c) / F.col("n")).alias(f"{c}_{k}") for c in names
-                       for k, f in (("mean", F.avg), ("spread", F.var_pop))]).first()
+    rates = [f(F.col(c) / F.col("n")).alias(f"{c}_{k}") for c in names for k, f in (("mean", F.avg), ("spread", F.var_samp))]
+    over = hosts.agg(F.avg(1 / F.col("n")).alias("chance"), *rates).first()
     rejected = F.lit(False)
     for c in names:
-        mean, spread = over[f"{c}_mean"] or 0.0, over[f"{c}_spread"] or 0.0
-        # Moments of the beta distribution; hosts that all agree weigh as 1,000 documents.
-        weight = min(1000.0, max(1.0, mean * (1 - mean) / spread - 1)) if spread > 0 else 1000.0
+        mean = over[f"{c}_mean"] or 0.0
+        weight = prior_weight(mean, over[f"{c}_spread"] or 0.0, over.chance or 1.0)
         rejected |= (F.col(c) + mean * weight) / (F.col("n") + weight) > HOST_LIMIT
     return hosts.select("host", rejected.alias("rejected"))
 

@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +144,33 @@ def test_bad_hosts_lose_their_documents(spark, docs):
     assert judge_documents(docs).count() == docs.count()
 
 
+def test_chance_failures_do_not_condemn_small_hosts(spark):
+    rnd = random.Random(8)
+    rows = [(f"small{h}", int(rnd.random() < 0.1)) for h in range(3000) for _ in range(rnd.randint(1, 4))]
+    found = host_verdicts(spark.createDataFrame(rows, "host string, short int"))
+    assert found.where("rejected").count() == 0
+    rows += [(f"bad{h}", int(rnd.random() < 0.9)) for h in range(300) for _ in range(40)]
+    found = host_verdicts(spark.createDataFrame(rows, "host string, short int")).where("rejected")
+    assert found.where("host like 'bad%'").count() == 300
+
+
+def test_measures_equal_brute_force(docs):
+    def measures(text):
+        words = re.findall(SPACE, text)
+        windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        times = Counter(windows)
+        inside = {i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(8)}
+        lines = [line for line in text.split("\n") if re.search(SPACE, line)]
+        return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(inside))
+
+    odd = "a # b\n \na # b\n" + "one two three four five six seven eight nine\n" * 3 + "é" * 9
+    rows = docs.unionByName(docs.where("doc_id = 9").withColumn("text", F.repeat(F.lit(odd), 3000)))  # over half a megabyte
+    for r in judge_documents(rows).collect():
+        want = measures(r.row.text or "")
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want
+        assert r.base_failed == (want[0] < 20 or 100 * want[4] > 30 * want[0])
+
+
 def test_model_beats_counts_on_held_out_texts(spark):
     # Two made-up languages: the words before tell which one comes next.
     rnd = random.Random(3)
