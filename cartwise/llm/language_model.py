@@ -2,12 +2,16 @@
 
 The model predicts the class of each word from the classes of the two words
 before it.  Every frequent word is a class; the other words share classes by
-their last two bytes, which tell languages and word forms apart.  Inside its
-class a word has its smoothed share of the training tokens, so the whole is a
-normalised probability over all words, known or not.
+their last two bytes, which tell languages and word forms apart.  A second log-bilinear
+step predicts the word inside a shared class from the class before it.  Every
+word seen often enough has a vector there, so this vocabulary grows with the
+corpus; all other words have their smoothed share of the training tokens.  The
+whole is a normalised probability over all words, known or not.
 
 Each task trains on its own documents from the same start, and the parameters
-are averaged, weighted by tokens.  For scoring, matrix products give the scores
+are averaged, weighted by tokens.  The second step needs only how often each word
+follows each class, which Spark counts over all documents; every class is then
+fitted on its own, with the expected noise in place of drawn noise.  For scoring, matrix products give the scores
 of all classes after every pair of classes, and with them the normalisers.
 """
 
@@ -33,6 +37,10 @@ NOISE = 64
 BATCH = 1024
 RATE = 0.1
 LOOKUP_WORDS = 1 << 18  # whose counts every task holds, 16 bytes each; the others are joined
+SEEN_FOR_VECTOR = 20  # training tokens of a word that gets a vector in the second step
+STEPS = 40  # of the second step's fit
+PRIOR = 4.0  # how strongly the second step's vectors are held near zero, in tokens
+PAIRS_AT_ONCE = 1 << 22
 END = np.uint64(1)  # the token that ends every text
 
 
@@ -120,23 +128,109 @@ def train(parameters: np.ndarray, seen: np.ndarray, shares: np.ndarray, rng: np.
         parameters += RATE * change / np.sqrt(past + 1e-6)
 
 
-def _train_part(own: np.ndarray, shares: np.ndarray):
-    """(place, value, tokens): the parameters that a task's documents give."""
+def _train_part(own: np.ndarray, shares: np.ndarray, words: np.ndarray, first_places: np.ndarray):
+    """(place, value, n) of a task's documents: the parameters that they give, and counts for the second step.
+
+    A place below zero stands for one of ``words`` after a class: the word's first place less that class.
+    """
+    def counted(pairs: list[np.ndarray]) -> pa.RecordBatch:
+        places, n = np.unique(np.concatenate(pairs), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(places), pa.array(np.zeros(len(n))), pa.array(n)], ["place", "value", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, parameters, n = Classes(own), start_parameters(shares), 0
         past = np.zeros_like(parameters)
         rng = np.random.default_rng(TaskContext.get().partitionId())
+        member, pairs = Member(words), []
         for batch in batches:
             for block in blocks(batch.column("text")):
-                seen = classes.contexts(*tokens(block))
+                found = tokens(block)
+                seen = classes.contexts(*found)
+                at, which = member.find(found[0])
+                pairs.append(first_places[which] - seen[at, 1])
+                if sum(map(len, pairs)) > PAIRS_AT_ONCE:
+                    yield counted(pairs)
+                    pairs = []
                 train(parameters, rng.permutation(seen), shares, rng, past)
                 n += len(seen)
         if n:
+            yield counted(pairs)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(parameters.size)), pa.array(parameters.ravel().astype(float)),
                                               pa.array(np.full(parameters.size, n))], ["place", "value", "n"])
     return run
 
 
+def fit_inside_class(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of a class's words and of the classes before, from how often each word follows each class.
+
+    Noise-contrastive estimation with as much noise as data, drawn by the words'
+    own shares: a product of vectors is the log odds by which a class before
+    makes a word likelier than its share.
+    """
+    counts = counts.astype(np.float32)
+    total = max(1.0, float(counts.sum()))
+    noise = np.outer(counts.sum(axis=1) / total, counts.sum(axis=0)).astype(np.float32)
+    rng = np.random.default_rng(7)
+    word, last = (rng.normal(0, 0.1, (n, WIDTH)).astype(np.float32) for n in counts.shape)
+    past = [np.full_like(word, 1e-6), np.full_like(last, 1e-6)]
+    for _ in range(STEPS):
+        to_word, to_last = -PRIOR * word, -PRIOR * last
+        for at in range(0, len(word), 4096):  # bounds the memory of a large class
+            part = slice(at, at + 4096)
+            likely = 1 / (1 + np.exp(-np.clip(word[part] @ last.T, -30, 30)))
+            error = counts[part] * (1 - likely) - noise[part] * likely
+            to_word[part] += error @ last
+            to_last += error.T @ word[part]
+        for values, change, squares in ((word, to_word, past[0]), (last, to_last, past[1])):
+            squares += change**2
+            values += 2 * RATE * change / np.sqrt(squares)
+    return word, last
+
+
+def _fit_class(word_counts: np.ndarray):
+    """(class, place, vector) of one class: its words, then as -1 - class each class before it.
+
+    The last value of a class before is how far it moves the class's sum of scores.
+    """
+    def run(pairs: pa.Table) -> pa.Table:
+        of, word, last, n = (pairs.column(c).to_numpy() for c in ("class", "word", "last", "n"))
+        words, row = np.unique(word, return_inverse=True)
+        counts = np.zeros((len(words), CLASSES), np.float32)
+        counts[row, last] = n
+        vectors, before = fit_inside_class(counts)
+        moved = np.zeros(CLASSES)
+        for at in range(0, len(words), 4096):
+            part = slice(at, at + 4096)
+            moved += (word_counts[words[part]] + 1) @ np.expm1((vectors[part] @ before.T).astype(float))
+        rows = np.concatenate([np.column_stack([vectors, np.zeros(len(words))]), np.column_stack([before, moved])])
+        return pa.table({"class": np.full(len(rows), of[0]), "place": np.concatenate([words, -1 - np.arange(CLASSES)]),
+                         "vector": pa.array(list(rows))})
+    return run
+
+
+class InsideClasses:
+    """The second step: vectors of the looked-up words, and of the classes before them for each class."""
+
+    def __init__(self, fitted: pa.Table, n_words: int, room: np.ndarray):
+        """``room`` is the sum of scores of each class without this step."""
+        of, place = (fitted.column(c).to_numpy().astype(np.int64) for c in ("class", "place"))
+        vectors = fitted.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, WIDTH + 1)
+        self.words = np.zeros((n_words, WIDTH), np.float32)
+        self.before = np.zeros((CLASSES, CLASSES, WIDTH), np.float32)
+        sums = np.tile(room, (CLASSES, 1))
+        known = place >= 0
+        self.words[place[known]] = vectors[known, :WIDTH]
+        self.before[-1 - place[~known], of[~known]] = vectors[~known, :WIDTH]
+        sums[-1 - place[~known], of[~known]] += vectors[~known, WIDTH]
+        self.log_sums = np.log10(sums)
+
+    def log_odds(self, last: np.ndarray, word_class: np.ndarray, at: np.ndarray, which: np.ndarray) -> np.ndarray:
+        """log10 of what the class before adds to each token; ``at`` tells where the words ``which`` stand."""
+        found = -self.log_sums[last, word_class]
+        found[at] += np.einsum("ij,ij->i", self.before[last[at], word_class[at]], self.words[which]) / np.log(10)
+        return found
+
+
 def score_tables(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log scores of each class after each older and each last class, and log normalisers by both."""
     older, last = (parameters[k, :, :WIDTH] @ parameters[2, :, :WIDTH].T for k in (0, 1))
@@ -149,7 +243,7 @@ def score_tables(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([older, last]), sums
 
 
-def _score(own, tables, sums, room, known, counts):
+def _score(own, tables, sums, inside, known, counts):
     """Each row's sums over the tokens that a task knows, and the hashes of all others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, member = Classes(own), Member(known)
@@ -165,11 +259,12 @@ def _score(own, tables, sums, room, known, counts):
                 found[at] = True
                 logs = np.zeros(len(hashes))
                 logs[at] = np.log10(counts[which] + 1)
+                model = model / np.log(10) + inside.log_odds(last, word, at, which)
                 total = lambda x: np.add.reduceat(x, first[:-1])
                 rest = hashes[~found].view(np.int64)
                 cuts = np.concatenate([[0], np.cumsum(~found)])[first]
                 out.append((np.diff(first), total(found.astype(np.int64)), total(logs),
-                            total(model / np.log(10) - room[word]), rest, np.diff(cuts)))
+                            total(model), rest, np.diff(cuts)))
             if out:
                 n, seen, logs, model, rest, many = (np.concatenate(c) for c in zip(*out))
                 yield pa.RecordBatch.from_arrays(
@@ -210,19 +305,31 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
             mass[at] += n
             variety[at] += 1
     shares = (mass + 1) / (mass + 1).sum()
-    averaged = (texts.mapInArrow(_train_part(own, shares), "place long, value double, n long").groupBy("place")
-                .agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value")).toArrow())
+
+    order = np.argsort(known)
+    known, counts = known[order], counts[order]
+    word_classes = Classes(own).of(known, top.column("ending").to_numpy()[order])
+    often = np.flatnonzero((word_classes >= OWN_CLASSES) & (counts >= SEEN_FOR_VECTOR))
+    first_places = -1 - (word_classes[often] * LOOKUP_WORDS + often) * CLASSES
+    trained = saved(texts.mapInArrow(_train_part(own, shares, known[often], first_places), "place long, value double, n long")
+                    .groupBy("place").agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value"), F.sum("n").alias("n")),
+                    "trained")
+    averaged = trained.where("place >= 0").toArrow()
     parameters = start_parameters(shares)
     if averaged.num_rows:
         parameters.reshape(-1)[averaged.column("place").to_numpy()] = averaged.column("value").to_numpy()
+    pair = -1 - F.col("place")
+    word = F.floor(pair / CLASSES)
+    fitted = (trained.where("place < 0").select(F.floor(word / LOOKUP_WORDS).alias("class"), (word % LOOKUP_WORDS).alias("word"),
+                                                (pair % CLASSES).alias("last"), "n")
+              .groupBy("class").applyInArrow(_fit_class(counts), "class long, place long, vector array<double>").toArrow())
+    inside = InsideClasses(fitted, len(known), mass + variety + 1)
 
-    order = np.argsort(known)
     tables, sums = score_tables(parameters)
     rows = docs.select(F.struct("*").alias("row"))
     shape = (f"row {rows.schema['row'].dataType.simpleString()}, number long, n_tokens long, seen long, logs double, "
              "model double, rest array<long>")
-    scored = saved(rows.mapInArrow(_score(own, tables, sums, np.log10(mass + variety + 1), known[order], counts[order]),
-                                   shape), "scores")
+    scored = saved(rows.mapInArrow(_score(own, tables, sums, inside, known, counts), shape), "scores")
     rare = (scored.select("number", F.explode("rest").alias("word")).join(words.select("word", "n"), "word")
             .groupBy("number").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs")))
     logs = F.col("logs") + F.coalesce("more_logs", F.lit(0.0))

@@ -12,7 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cartwise.llm import jaccard_join, repeated_passages
+from cartwise.llm import jaccard_join, language_model, repeated_passages
 from cartwise.llm.decontaminate import find_items
 from cartwise.llm.jaccard_join import drop_near_copies, similar_in_region, similar_texts
 from cartwise.llm.language_model import score_texts
@@ -183,6 +183,24 @@ def test_model_beats_counts_on_held_out_texts(spark):
     assert found[2000].n_tokens == 1 and found[2001].n_known == 1
 
 
+def test_words_of_a_class_share_all_its_probability():
+    import numpy as np
+    import pyarrow as pa
+    # Words 0 to 29 follow class 3, the others class 9; all are in class 250.
+    word, last = (a.ravel() for a in np.meshgrid(np.arange(60), [3, 9], indexing="ij"))
+    n = np.where((word < 30) == (last == 3), 50, 1)
+    counts = np.bincount(word, n).astype(np.int64)
+    fitted = language_model._fit_class(counts)(pa.table({"class": np.full(len(n), 250), "word": word, "last": last, "n": n}))
+    room = np.ones(language_model.CLASSES)
+    room[250] = (counts + 1).sum()
+    inside = language_model.InsideClasses(fitted, 60, room)
+    for before in (3, 9, 77):
+        places = np.arange(60)
+        chances = (counts + 1) * 10 ** inside.log_odds(np.full(60, before), np.full(60, 250), places, places)
+        assert abs(chances.sum() - 1) < 1e-4
+        assert {3: chances[:30].sum() > 0.8, 9: chances[30:].sum() > 0.8}.get(before, True)
+
+
 def test_repeated_lines_stay_in_their_first_document(docs):
     found = {r.row.doc_id: r for r in drop_repeated_lines(docs).collect()}
     assert found[11].text == TEXTS[11] and found[12].text == "two\n"
