@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from cartwise.plans import features as Fe
 from cartwise.sources import schemas as S
 from cartwise.sources.tables import open_shop
+from cartwise.streaming import hourly_orders as H
 from cartwise.streaming import lines_dedup as L
 from cartwise.streaming import product_features_stream as P
 from cartwise.streaming import upsert as U
-from tests.fixtures import PRIOR, make_shop
+from tests.fixtures import ORDERS, PRIOR, make_shop, ts
 from tests.oracle import data_dir
 
 
@@ -54,6 +55,25 @@ def test_counts_follow_conflicts_and_repeats_across_batches(spark, scratch_dir):
         assert as_set(found) == as_set(want)
 
 
+def test_hourly_counts_follow_late_rows_across_batches(spark, scratch_dir):
+    """Late, repeated and conflicting deliveries, each in a later file, next to a count of all rows at once."""
+    shop = make_shop(spark)
+    for name, table in shop.raw.items():
+        if name != "shop_orders":
+            table.coalesce(1).write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    late = [(501, 5, "prior", 1, 0, 8, None, ts(0, 8)), (502, 1, " PRIOR", 9, 0, 10, 1.0, ts(0, 10)), ORDERS[0]]
+    conflict = [(102, 1, "prior", 2, 0, 9, 8.0, ts(7)), (503, 5, "other", 1, 0, 8, None, ts(0, 8))]
+    path = f"{scratch_dir}/in/shop_orders.parquet"
+    for batch in [ORDERS, late, conflict]:
+        spark.createDataFrame(batch, S.ORDERS).coalesce(1).write.mode("append").parquet(path)
+        found = H.hourly_orders_stream(spark, f"{scratch_dir}/in", f"{scratch_dir}/state")
+        assert as_set(found) == as_set(H.hourly_counts(open_shop(spark, f"{scratch_dir}/in").orders))
+    counts = {r.hour: (r.n_orders, r.n_users)
+              for r in found.withColumn("hour", F.date_format("window_start", "MM-dd HH")).collect()}
+    assert counts["01-01 10"] == (2, 1) and counts["01-01 08"] == (1, 1)
+    assert "01-08 10" not in counts
+
+
 def test_dedup_keeps_the_first_valid_version_however_batches_are_cut(spark, scratch_dir):
     shop = make_shop(spark)
     lines = [(101, 10, 0, 0), (101, 10, 1, 0), (101, 10, 2, 0), (101, 10, 1, 0), (101, 10, 0, 0), (999, 1, 1, 0), (102, 7, 1, 1)]
