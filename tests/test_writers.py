@@ -5,8 +5,10 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cartwise.operators import sizing
+from cartwise.plans import evaluation as E
 from cartwise.plans import expected_f1 as X
 from cartwise.plans import features as Fe
 from cartwise.plans import models as M
@@ -69,6 +71,24 @@ def test_no_stored_table_repeats_what_all_candidates_of_a_product_share(spark, s
     assert not by_candidate & {*Fe.VECTOR_COLUMNS, "prod_orders"}
 
 
+def test_candidates_are_read_off_the_customers_rows_and_move_once_to_be_ranked(spark, scratch_dir):
+    shop = Fe.open_shop(spark, written(spark, scratch_dir))
+
+    def moves(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+    found = Fe.pair_candidates(shop)
+    assert moves(found) == 0
+    assert {(r.order_id, r.product_id): r.reordered for r in found.where("eval_set = 'train'").collect()} == {
+        (104, 10): 1, (104, 20): 1, (104, 30): 0, (403, 20): 0, (403, 30): 0}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        counts = spark.range(5).select(F.col("id").alias("user_id"), F.lit(1).alias("k"))
+        assert moves(E.select_by_count(found, counts)) == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_large_tables_are_dealt_into_tasks_of_bounded_size(spark, monkeypatch):
     rows_ = spark.range(1000)
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
