@@ -53,3 +53,8 @@ def test_rounds_end_at_the_whole_model(held):
     assert rounds[-1].holdout_log_loss == pytest.approx(held.scored.agg(F.avg(-F.log(label))).first()[0])
     assert [r.is_best for r in rounds].index(True) == min(range(8), key=lambda i: rounds[i].holdout_log_loss)
     assert sum(r.is_best for r in rounds) == 1
+
+
+def test_candidates_and_scores_are_kept_as_parquet(held):
+    assert held.scored.inputFiles() and all("/held_out_scores.parquet/" in f for f in held.scored.inputFiles())
+    assert any("/judged_candidates.parquet/" in f for f in held.candidates.inputFiles())
